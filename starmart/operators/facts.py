@@ -44,6 +44,7 @@ def fact_sales(
     suppliers: DataFrame,
     one_per_sale: bool = False,
     with_ids: bool = True,
+    product_lookup_price: str = "product_price_clean",
 ) -> DataFrame:
     """Build the fact from cleansed rows and the dimensions of the same run.
 
@@ -54,6 +55,8 @@ def fact_sales(
     ``None`` leaves its key NULL: the seller, product, store and supplier
     lookups never add or drop rows, so a report that needs only measures can
     skip them, and ``with_ids=False`` skips numbering the rows.
+    ``product_lookup_price`` names the price column compared with the product
+    dimension's price; the total always uses the unrounded parsed price.
     """
     base = clean.select(
         "customer_first_name", "customer_last_name", "customer_email", "customer_age_clean",
@@ -64,12 +67,13 @@ def fact_sales(
         F.col("sale_date_clean").alias("sale_date"),
         F.col("sale_quantity_clean").alias("quantity"),
         line_total("sale_quantity_clean", "product_price_clean").alias("total_price"),
+        F.col(product_lookup_price).alias("_lookup_price"),
     )
     f = base
     lookups = [
         (sellers, [("seller_email", "email")], "seller_id"),
         (keyed_products,
-         [("product_name", "product_name"), ("product_price_clean", "product_price"),
+         [("product_name", "product_name"), ("_lookup_price", "product_price"),
           ("product_color", "product_color"), ("product_size", "product_size")],
          "product_id"),
         (stores, [("store_name", "store_name"), ("store_location", "store_address")], "store_id"),

@@ -94,3 +94,16 @@ class TableStore:
         stamp = f"{time.time_ns():020d}"
         write_text(self.spark, f"{self.root}/{name}/_commit-{stamp}-{version}", version)
         return path
+
+    def publish_parts(self, name: str, parts: dict[str, DataFrame]) -> str:
+        """Publish several frames as one version of ``name`` (one sub-folder each).
+
+        Readers see either all parts of the new version or none of them.
+        """
+        version = f"v-{uuid.uuid4().hex}"
+        path = f"{self.root}/{name}/{version}"
+        for part, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{path}/{part}")
+        stamp = f"{time.time_ns():020d}"
+        write_text(self.spark, f"{self.root}/{name}/_commit-{stamp}-{version}", version)
+        return path
