@@ -1,0 +1,26 @@
+"""Each query with a DuckDB statement returns exactly the statement's rows."""
+
+import pytest
+
+from starmart.plans import analytics, jobs, quality, reports, warehouse
+from starmart.plans.oracle import reference_sql
+
+from conftest import duckdb_rows, normalized, sample
+
+QUERIES = {
+    name: getattr(module, name)
+    for module in (analytics, jobs, quality, reports, warehouse)
+    for name in dir(module)
+    if name in reference_sql()
+}
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, name, sf):
+    tables = sample(sf)
+    df = QUERIES[name](spark, tables)
+    cols, expected = duckdb_rows(reference_sql()[name], tables)
+    assert df.columns == cols
+    got = normalized(tuple(r) for r in df.collect())
+    assert got == normalized(expected)
