@@ -8,7 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.parsing import parse_date, parse_decimal, parse_int
+from pyspark.sql import functions as F
+
+from starmart.functions.parsing import (
+    date_from_parts, date_text_parts, decimal_from_text, int_from_text, number_text,
+    parse_date, parse_decimal, parse_int,
+)
 from starmart.schema import DATE_COLUMNS, DECIMAL_COLUMNS, INT_COLUMNS, RAW_COLUMNS
 
 
@@ -25,6 +30,22 @@ def typed_columns() -> dict:
 
 
 def cleanse_sales(raw: DataFrame) -> DataFrame:
-    """The 50 raw columns unchanged, followed by the nine typed columns."""
-    typed = typed_columns()
-    return raw.select(*RAW_COLUMNS, *[e.alias(n) for n, e in typed.items()])
+    """The 50 raw columns unchanged, followed by the nine typed columns.
+
+    Parsing runs in two projections: the first isolates the text of each
+    value (split date parts, trimmed number text) once, the second types it.
+    Spark keeps the two apart because the first holds regular expressions
+    used more than once, so every regular expression runs once per value and
+    the generated code stays small enough for whole-stage code generation.
+    """
+    staged = raw.select(
+        *RAW_COLUMNS,
+        *[date_text_parts(c).alias(f"__t_{c}") for c in DATE_COLUMNS],
+        *[number_text(c).alias(f"__t_{c}") for c in DECIMAL_COLUMNS + INT_COLUMNS],
+    )
+    return staged.select(
+        *RAW_COLUMNS,
+        *[date_from_parts(F.col(f"__t_{c}")).alias(f"{c}_clean") for c in DATE_COLUMNS],
+        *[decimal_from_text(F.col(f"__t_{c}")).alias(f"{c}_clean") for c in DECIMAL_COLUMNS],
+        *[int_from_text(F.col(f"__t_{c}")).alias(f"{c}_clean") for c in INT_COLUMNS],
+    )
