@@ -7,28 +7,14 @@ columns are appended with a ``_clean`` suffix.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import (
     date_from_parts, date_text_parts, decimal_from_text, int_from_text, number_text,
-    parse_date, parse_decimal, parse_int,
 )
 from starmart.schema import DATE_COLUMNS, DECIMAL_COLUMNS, INT_COLUMNS, RAW_COLUMNS
 
 
-def typed_columns() -> dict:
-    """Name -> expression of the nine typed columns, in output order."""
-    cols = {}
-    for c in DATE_COLUMNS:
-        cols[f"{c}_clean"] = parse_date(c)
-    for c in DECIMAL_COLUMNS:
-        cols[f"{c}_clean"] = parse_decimal(c)
-    for c in INT_COLUMNS:
-        cols[f"{c}_clean"] = parse_int(c)
-    return cols
-
-
 def cleanse_sales(raw: DataFrame) -> DataFrame:
     """The 50 raw columns unchanged, followed by the nine typed columns.
 

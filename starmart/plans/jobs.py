@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators import checks as C
 from starmart.operators import marts as M
-from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators.facts import fact_sales as build_fact
 from starmart.plans.ingest import load_deliveries, raw_table, source_tag
 from starmart.plans.reports import read_warehouse

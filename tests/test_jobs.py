@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import ingest, jobs, streams
+from starmart.plans import ingest, streams
 from starmart.plans.jobs import IntegrityError, build_star, validate_warehouse
 from starmart.plans.warehouse import build_warehouse
 from starmart.schema import RAW_COLUMNS, WAREHOUSE_TABLES

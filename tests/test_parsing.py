@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.functions.parsing import line_total, parse_date, parse_decimal, parse_int
 
