@@ -10,21 +10,22 @@ run, and a re-run over the same input reproduces the same keys.
 from __future__ import annotations
 
 import argparse
-import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import checks as C
+from starmart.operators import dimensions as D
+from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators import marts as M
 from starmart.operators.facts import fact_sales as build_fact
 from starmart.plans.ingest import load_deliveries, raw_table, source_tag
 from starmart.plans.reports import read_warehouse
-from starmart.plans.warehouse import build_warehouse
 from starmart.schema import FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, WAREHOUSE_TABLES
 from starmart.session import work_root
-from starmart.sources.tables import TableStore, read_table, write_text
+from starmart.sources.tables import TableStore, read_table
 
 
 class IntegrityError(RuntimeError):
@@ -33,14 +34,13 @@ class IntegrityError(RuntimeError):
 
 def _stage(store: TableStore, name: str, df: DataFrame, run: str) -> DataFrame:
     """Write ``df`` as an unpublished version of ``name`` and read it back."""
-    path = f"{store.root}/{name}/v-{run}"
-    df.write.mode("overwrite").parquet(path)
-    return store.spark.read.parquet(path)
+    store.write_version(name, df, version=f"v-{run}")
+    # The schema is known, so reading back needs no footer scan.
+    return store.spark.read.schema(df.schema).parquet(f"{store.root}/{name}/v-{run}")
 
 
-def _commit(store: TableStore, name: str, run: str) -> None:
-    stamp = f"{time.time_ns():020d}"
-    write_text(store.spark, f"{store.root}/{name}/_commit-{stamp}-v-{run}", f"v-{run}")
+def _commit(store: TableStore, name: str, run: str, schema) -> None:
+    store.commit(name, f"v-{run}", schema)
 
 
 def validate_warehouse(tables: dict[str, DataFrame]) -> None:
@@ -54,10 +54,17 @@ def validate_warehouse(tables: dict[str, DataFrame]) -> None:
         if child in tables and parent in tables
     ]
     fk = C.foreign_key_violations(links)
-    bad_pk = pk.limit(5).collect()
-    bad_fk = fk.limit(5).collect()
-    if bad_pk or bad_fk:
-        raise IntegrityError(f"key violations: primary {bad_pk}, foreign {bad_fk}")
+    found = pk.select(
+        F.lit("primary").alias("rule"), "table_name", F.lit(None).cast("string").alias("column"),
+        "key_value", "rows",
+    ).unionByName(fk.select(
+        F.lit("foreign").alias("rule"), F.col("child_table").alias("table_name"),
+        F.col("child_column").alias("column"), F.col("fk_value").alias("key_value"), "rows",
+    ))
+    # One job evaluates every rule; a few examples are enough to report.
+    bad = found.limit(10).collect()
+    if bad:
+        raise IntegrityError(f"key violations: {bad}")
 
 
 def _row_counts(tables: dict[str, DataFrame], names, label: str) -> DataFrame:
@@ -70,34 +77,57 @@ def _row_counts(tables: dict[str, DataFrame], names, label: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, raw: DataFrame, target: str,
-               stop_after: int | None = None) -> DataFrame:
+               stop_after: int | None = None, parallel_writes: int = 4) -> DataFrame:
     """Build, validate and publish the ten warehouse tables under ``target``.
 
     Dimensions are written first; the fact is then built against the written
     dimensions, so its keys are the published keys and no dimension is
-    computed twice. ``stop_after`` ends the run after publishing that many
+    computed twice. Tables of one level are written concurrently (up to
+    ``parallel_writes`` jobs), which keeps a large cluster busy while small
+    dimensions finish. ``stop_after`` ends the run after publishing that many
     tables (the first ones in publication order). Returns (table_name, rows)
     of the published tables.
     """
     store = TableStore(spark, target)
     run = uuid.uuid4().hex
-    w = build_warehouse(raw)
-    staged: dict[str, DataFrame] = {}
-    for name in WAREHOUSE_TABLES:
-        if name != "fact_sales":
-            staged[name] = _stage(store, name, w[name], run)
-    keyed_products = _stage(store, "_product_keys", w["product_keys"], run)
+    clean = cleanse(raw)
+
+    def stage_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables concurrently; each write is its own Spark job."""
+        with ThreadPoolExecutor(max_workers=max(1, min(len(frames), parallel_writes))) as pool:
+            futures = {n: pool.submit(_stage, store, n, df, run) for n, df in frames.items()}
+            return {n: f.result() for n, f in futures.items()}
+
+    # Parents first, then the dimensions that refer to them, then the fact,
+    # each level built from the written tables of the level before.
+    staged = stage_all({
+        "dim_customer": D.dim_customer(clean),
+        "dim_seller": D.dim_seller(clean),
+        "dim_supplier": D.dim_supplier(clean),
+        "dim_location": D.dim_location(clean),
+        "dim_brand": D.dim_brand(clean),
+        "dim_product_category": D.dim_product_category(clean),
+        "dim_date": D.dim_date(clean),
+        "_product_keys": D.product_keys(clean),
+    })
+    staged.update(stage_all({
+        "dim_store": D.dim_store(clean, staged["dim_location"]),
+        "dim_product": D.dim_product(staged["_product_keys"], staged["dim_brand"],
+                                     staged["dim_product_category"]),
+    }))
     fact = build_fact(
-        w["clean"], staged["dim_customer"], staged["dim_seller"], keyed_products,
+        clean, staged["dim_customer"], staged["dim_seller"], staged["_product_keys"],
         staged["dim_store"], staged["dim_supplier"],
     )
     staged["fact_sales"] = _stage(store, "fact_sales", fact, run)
     validate_warehouse(staged)
-    for i, name in enumerate(WAREHOUSE_TABLES):
-        if stop_after is not None and i >= stop_after:
-            break
-        _commit(store, name, run)
-    published = {n: store.read(n) for n in WAREHOUSE_TABLES if store.exists(n)}
+    committed = WAREHOUSE_TABLES if stop_after is None else WAREHOUSE_TABLES[:stop_after]
+    for name in committed:
+        _commit(store, name, run, staged[name].schema)
+    published = {n: staged[n] for n in committed}
+    for n in WAREHOUSE_TABLES:
+        if n not in published and store.exists(n):
+            published[n] = store.read(n)
     return _row_counts(published, [n for n in WAREHOUSE_TABLES if n in published], "table_name")
 
 
@@ -107,7 +137,8 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_star(spark, read_table(spark, tables_dir, "mock_data_raw"), target)
 
 
-def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
+def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str,
+                 parallel_writes: int = 3) -> DataFrame:
     """Build the six marts from a warehouse, publish them; rows and revenue per mart.
 
     The fact is scanned once: one grouping-sets aggregate yields the partial
@@ -119,10 +150,12 @@ def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str)
     partials = M.FactPartials(_stage(store, "_fact_partials", partials.table, run))
     dims = {n: df.persist() for n, df in tables.items() if n != "fact_sales"}
     marts = M.build_marts({**dims, "fact_sales": partials})
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = {n: pool.submit(_stage, store, n, marts[n], run) for n in MART_TABLES}
+        written = {n: f.result() for n, f in futures.items()}
     for name in MART_TABLES:
-        staged = _stage(store, name, marts[name], run)
-        _commit(store, name, run)
-        marts[name] = staged
+        _commit(store, name, run, written[name].schema)
+        marts[name] = written[name]
     for df in dims.values():
         df.unpersist()
     parts = [

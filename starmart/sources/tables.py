@@ -8,10 +8,12 @@ re-run after a stop replaces, never doubles, what an earlier attempt wrote.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
@@ -53,47 +55,83 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _hadoop_fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
 class TableStore:
     """Versioned Parquet tables under one folder.
 
     ``publish`` writes the rows to a fresh version folder and then adds a
-    commit marker naming it; ``read`` follows the newest marker. A stopped
-    write leaves only an unreferenced version, never a mixed table. Replaced
-    versions are left in place for the operator's retention policy to remove.
+    commit marker naming it (and recording its schema, so readers skip the
+    footer scan); ``read`` follows the newest marker. A stopped write leaves
+    only an unreferenced version, never a mixed table. Replaced versions are
+    left in place for the operator's retention policy to remove.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def current(self, name: str) -> str | None:
+    def _marker(self, name: str) -> str | None:
         markers = [m for m in list_names(self.spark, f"{self.root}/{name}") if m.startswith("_commit-")]
-        if not markers:
+        return markers[-1] if markers else None
+
+    def current(self, name: str) -> str | None:
+        marker = self._marker(name)
+        if marker is None:
             return None
-        version = markers[-1].split("-", 2)[2]
-        return f"{self.root}/{name}/{version}"
+        return f"{self.root}/{name}/{marker.split('-', 2)[2]}"
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self._marker(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        path = self.current(name)
-        if path is None:
+        marker = self._marker(name)
+        if marker is None:
             raise FileNotFoundError(f"table {name} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                version: str | None = None) -> str:
-        """Write ``df`` as the new full content of table ``name``; returns its path."""
+        version = marker.split("-", 2)[2]
+        body = read_text(self.spark, f"{self.root}/{name}/{marker}").split("\n", 1)
+        reader = self.spark.read
+        if len(body) == 2 and body[1]:
+            reader = reader.schema(T.StructType.fromJson(json.loads(body[1])))
+        return reader.parquet(f"{self.root}/{name}/{version}")
+
+    def write_version(self, name: str, df: DataFrame, version: str | None = None,
+                      partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as an unpublished version of ``name``; returns the version."""
         version = version or f"v-{uuid.uuid4().hex}"
-        path = f"{self.root}/{name}/{version}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(f"{self.root}/{name}/{version}")
+        return version
+
+    def commit(self, name: str, version: str, schema: T.StructType | None = None) -> None:
+        """Make ``version`` the published content of ``name``."""
         stamp = f"{time.time_ns():020d}"
-        write_text(self.spark, f"{self.root}/{name}/_commit-{stamp}-{version}", version)
-        return path
+        body = version if schema is None else f"{version}\n{schema.json()}"
+        write_text(self.spark, f"{self.root}/{name}/_commit-{stamp}-{version}", body)
+
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the new full content of table ``name``; returns its path."""
+        version = self.write_version(name, df, partition_by=partition_by)
+        # Partition columns move to the end on read, so only flat tables record a schema.
+        self.commit(name, version, None if partition_by else df.schema)
+        return f"{self.root}/{name}/{version}"
 
     def publish_parts(self, name: str, parts: dict[str, DataFrame]) -> str:
         """Publish several frames as one version of ``name`` (one sub-folder each).
@@ -104,6 +142,5 @@ class TableStore:
         path = f"{self.root}/{name}/{version}"
         for part, df in parts.items():
             df.write.mode("overwrite").parquet(f"{path}/{part}")
-        stamp = f"{time.time_ns():020d}"
-        write_text(self.spark, f"{self.root}/{name}/_commit-{stamp}-{version}", version)
+        self.commit(name, version)
         return path
