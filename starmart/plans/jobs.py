@@ -207,13 +207,16 @@ def mart_coverage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     def lost(keys, parents) -> DataFrame:
         """Revenue of fact rows (each once) lacking a match for one of the joins."""
         p = partials.with_nulls(keys)
-        matched = p
-        for key, parent in zip(keys, parents):
-            matched = matched.join(parent.select(key).distinct(), key, "left_semi")
-        every = p.agg(F.sum("_revenue").alias("v"))
-        kept = matched.agg((-F.sum("_revenue")).alias("v"))
-        both = every.unionByName(kept)
-        return both.agg(F.sum("v").cast(MONEY_SUM).alias("lost_revenue"))
+        flags = []
+        for i, (key, parent) in enumerate(zip(keys, parents)):
+            found = parent.select(key).distinct().withColumn(f"_found{i}", F.lit(True))
+            # Parent keys are distinct here, so the lookup adds no rows.
+            p = p.join(found, key, "left")
+            flags.append(F.col(f"_found{i}").isNull())
+        missing = flags[0]
+        for flag in flags[1:]:
+            missing = missing | flag
+        return p.where(missing).agg(F.sum("_revenue").cast(MONEY_SUM).alias("lost_revenue"))
 
     def joined(keys, parents) -> DataFrame:
         p = partials(keys)

@@ -2,14 +2,14 @@
 
 import pytest
 
-from starmart.plans import analytics, jobs, quality, reports, warehouse
+from starmart.plans import analytics, ingest, jobs, quality, reports, warehouse
 from starmart.plans.oracle import reference_sql
 
 from conftest import duckdb_rows, normalized, sample
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (analytics, jobs, quality, reports, warehouse)
+    for module in (analytics, ingest, jobs, quality, reports, warehouse)
     for name in dir(module)
     if name in reference_sql()
 }
