@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.schema import RAW_COLUMNS
 from starmart.session import work_root
 from starmart.sources import csv_records as C
+from starmart.sources.csv_files import CORRUPT, loaded_rows, rejected_rows, stage_delivered_csv
 from starmart.sources.tables import list_names, path_exists, read_table
 
 
@@ -93,6 +94,54 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(*committed)
 
 
+def load_csv_files(spark: SparkSession, paths: list[str], target: str) -> DataFrame:
+    """Append delivered CSV files (read by Spark's CSV reader) to the raw table once.
+
+    Files already listed in a committed batch under ``target`` are skipped;
+    each run parses its new files once into a staged copy, then writes the
+    loaded rows, the rejected records and the per-file counts like
+    :func:`load_deliveries`, so :func:`raw_table` reads both kinds of batch.
+    """
+    target = target.rstrip("/")
+    committed = [
+        f"{target}/batches/{b}/files"
+        for b in list_names(spark, f"{target}/batches")
+        if path_exists(spark, f"{target}/batches/{b}/files/_SUCCESS")
+    ]
+    done = set()
+    if committed:
+        names = spark.read.parquet(*committed).select("file_name").collect()
+        done = {_from_uri(spark, r.file_name) for r in names}
+    fs_paths = [p for p in paths if _qualified(spark, p) not in done]
+    if fs_paths:
+        digest = hashlib.sha1("\n".join(sorted(fs_paths)).encode("utf-8")).hexdigest()[:24]
+        batch = f"{target}/batches/f-{digest}"
+        staged = stage_delivered_csv(spark, fs_paths, f"{batch}/_staged")
+        loaded_rows(staged).write.mode("overwrite").parquet(f"{batch}/raw")
+        rejected_rows(staged).write.mode("overwrite").parquet(f"{batch}/quarantine")
+        staged.groupBy("file_name").agg(
+            F.count(F.lit(1)).cast("bigint").alias("records"),
+            F.count_if(F.col(CORRUPT).isNull()).cast("bigint").alias("loaded"),
+            F.count_if(F.col(CORRUPT).isNotNull()).cast("bigint").alias("rejected"),
+        ).write.mode("overwrite").parquet(f"{batch}/files")
+        committed.append(f"{batch}/files")
+    return spark.read.parquet(*committed)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of a file path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(p).toString())
+
+
+def _from_uri(spark: SparkSession, uri: str) -> str:
+    """A file name as the CSV reader reports it (a URI), in qualified path form."""
+    jvm = spark.sparkContext._jvm
+    return _qualified(spark, str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()))
+
+
 def raw_table(spark: SparkSession, target: str) -> DataFrame:
     """The raw sales table that :func:`load_deliveries` built under ``target``."""
     target = target.rstrip("/")
