@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schema import RAW_COLUMNS
+from starmart.schema import RAW_COLUMNS, RAW_SCHEMA
 from starmart.session import work_root
 from starmart.sources import csv_records as C
 from starmart.sources.csv_files import CORRUPT, loaded_rows, rejected_rows, stage_delivered_csv
@@ -60,40 +60,68 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     if committed:
         done = spark.read.parquet(*committed).select("file_name")
         pending = records.join(done, "file_name", "left_anti")
-    parsed = C.split_records(pending)
-    files = pending.groupBy("file_name").agg(
-        F.count_if(F.col("record_no") > 0).alias("records")
-    )
-    outcome = parsed.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("loaded"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    counts = files.join(outcome, "file_name", "left").select(
-        "file_name",
-        F.col("records").cast("bigint").alias("records"),
-        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-    )
     # The batch is named after the set of files it covers, from a distributed
     # order-insensitive digest, so a re-run of a stopped batch reuses its folder.
-    digest = files.agg(
+    digest = pending.select("file_name").distinct().agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.pmod(F.xxhash64("file_name"), F.lit(2**61 - 1)).cast("decimal(38,0)")).alias("h"),
     ).first()
     if digest["n"]:
         batch = f"{target}/batches/b-{digest['n']}-{digest['h']}"
-        good = parsed.where(F.col("reason").isNull()).select(
-            *[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)]
+        # One parse and one write: loaded and rejected records land in two
+        # partitions of the same output.
+        parsed = C.split_records(pending).select(
+            "file_name", "record_no",
+            F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
+            .alias("outcome"),
+            F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
+            "reason",
+            F.col("field_count").alias("fields"),
+            *[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)],
+        )
+        parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{batch}/records")
+        written = spark.read.parquet(f"{batch}/records")
+        per_file = written.groupBy("file_name").agg(
+            F.count_if(F.col("outcome") == "loaded").alias("loaded"),
+            F.count_if(F.col("outcome") == "rejected").alias("rejected"),
+        )
+        files = pending.select("file_name").distinct()
+        counts = files.join(per_file, "file_name", "left").select(
+            "file_name",
+            (F.coalesce("loaded", F.lit(0)) + F.coalesce("rejected", F.lit(0)))
+            .cast("bigint").alias("records"),
+            F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
+            F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         )
-        good.write.mode("overwrite").parquet(f"{batch}/raw")
-        parsed.where(F.col("reason").isNotNull()).select(
-            "file_name", "record_no", "record", "reason", F.col("field_count").alias("fields")
-        ).write.mode("overwrite").parquet(f"{batch}/quarantine")
         counts.write.mode("overwrite").parquet(f"{batch}/files")
         committed.append(f"{batch}/files")
     return spark.read.parquet(*committed)
 
 
+C_RECORD_SCHEMA = (
+    "file_name string, record_no bigint, record string, reason string, fields int"
+)
+
+
+def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
+    """Rejected records of every committed batch: file, position, text and reason."""
+    return _batch_records(spark, target, "rejected").select(
+        "file_name", "record_no", "record", "reason", "fields")
+
+
+def _batch_records(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    target = target.rstrip("/")
+    parts = [
+        f"{target}/batches/{b}/records/outcome={outcome}"
+        for b in list_names(spark, f"{target}/batches")
+        if path_exists(spark, f"{target}/batches/{b}/files/_SUCCESS")
+        and path_exists(spark, f"{target}/batches/{b}/records/outcome={outcome}")
+    ]
+    if not parts:
+        return spark.createDataFrame([], C_RECORD_SCHEMA)
+    return spark.read.parquet(*parts)
+
+
 def load_csv_files(spark: SparkSession, paths: list[str], target: str) -> DataFrame:
     """Append delivered CSV files (read by Spark's CSV reader) to the raw table once.
 
@@ -143,14 +171,19 @@ def _from_uri(spark: SparkSession, uri: str) -> str:
 
 
 def raw_table(spark: SparkSession, target: str) -> DataFrame:
-    """The raw sales table that :func:`load_deliveries` built under ``target``."""
+    """The raw sales table built under ``target`` by the loaders of this module."""
     target = target.rstrip("/")
-    parts = [
-        f"{target}/batches/{b}/raw"
-        for b in list_names(spark, f"{target}/batches")
-        if path_exists(spark, f"{target}/batches/{b}/files/_SUCCESS")
-    ]
-    return spark.read.parquet(*parts)
+    parts = []
+    for b in list_names(spark, f"{target}/batches"):
+        if not path_exists(spark, f"{target}/batches/{b}/files/_SUCCESS"):
+            continue
+        if path_exists(spark, f"{target}/batches/{b}/records/outcome=loaded"):
+            parts.append(f"{target}/batches/{b}/records/outcome=loaded")
+        elif path_exists(spark, f"{target}/batches/{b}/raw"):
+            parts.append(f"{target}/batches/{b}/raw")
+    if not parts:
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA).parquet(*parts)
 
 
 def source_tag(tables_dir: str) -> str:
