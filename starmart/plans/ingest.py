@@ -77,7 +77,9 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
             F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
             "reason",
             F.col("field_count").alias("fields"),
-            *[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)],
+            # Rejected records have no 50 fields, so their raw columns stay NULL.
+            *[F.when(F.col("reason").isNull(), F.get("fields", i)).alias(c)
+              for i, c in enumerate(RAW_COLUMNS)],
         )
         parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{batch}/records")
         written = spark.read.parquet(f"{batch}/records")

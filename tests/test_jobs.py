@@ -43,19 +43,23 @@ def test_failed_check_publishes_nothing(spark):
         validate_warehouse(tables)
 
 
-def test_bootstrap_load_is_exactly_once(spark):
-    records = spark.read.parquet(f"{sample('sf0.001')}/sales_csv.parquet")
-    target = f"{work_root(spark)}/test-bootstrap"
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_bootstrap_load_is_exactly_once(spark, sf):
+    records = spark.read.parquet(f"{sample(sf)}/sales_csv.parquet")
+    target = f"{work_root(spark)}/test-bootstrap-{sf}"
     first = ingest.load_deliveries(records, target)
     again = ingest.load_deliveries(records, target)
     assert sorted(first.collect()) == sorted(again.collect())
     loaded = ingest.raw_table(spark, target)
     expected = ingest.C.ingest_records(records).select(*RAW_COLUMNS)
     assert sorted(loaded.collect()) == sorted(expected.collect())
+    rejected = ingest.quarantine_table(spark, target)
+    assert sorted(rejected.collect()) == sorted(ingest.C.bad_records(records).collect())
 
 
-def test_stream_ingest_matches_batch_and_resumes(spark):
-    d = sample("sf0.001")
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_stream_ingest_matches_batch_and_resumes(spark, sf):
+    d = sample(sf)
     batch = ingest.csv_ingest(spark, d)
     first = streams.stream_csv_ingest(spark, d)
     again = streams.stream_csv_ingest(spark, d)
