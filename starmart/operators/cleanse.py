@@ -35,3 +35,27 @@ def cleanse_sales(raw: DataFrame) -> DataFrame:
         *[decimal_from_text(F.col(f"__t_{c}")).alias(f"{c}_clean") for c in DECIMAL_COLUMNS],
         *[int_from_text(F.col(f"__t_{c}")).alias(f"{c}_clean") for c in INT_COLUMNS],
     )
+
+
+class ParseError(ValueError):
+    """Raised in strict mode when present raw text cannot be typed."""
+
+
+def cleanse_sales_strict(raw: DataFrame) -> DataFrame:
+    """As :func:`cleanse_sales`, but fail when any present text does not parse.
+
+    The check is one aggregation over the typed columns; a few failing values
+    are reported in the error.
+    """
+    clean = cleanse_sales(raw)
+    typed = DATE_COLUMNS + DECIMAL_COLUMNS + INT_COLUMNS
+    failed = F.array(*[
+        F.when(F.col(c).isNotNull() & F.col(f"{c}_clean").isNull(),
+               F.concat(F.lit(f"{c}="), F.col(c)))
+        for c in typed
+    ])
+    bad = clean.select(F.explode(F.filter(failed, lambda x: x.isNotNull())).alias("v"))
+    examples = bad.limit(5).collect()
+    if examples:
+        raise ParseError(f"raw text that does not parse: {[r.v for r in examples]}")
+    return clean

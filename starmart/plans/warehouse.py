@@ -117,16 +117,23 @@ def raw_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue, units, sales and products per brand of the built warehouse."""
-    w = build_warehouse(_raw(spark, tables_dir))
-    fact = w["fact_sales"].where(F.col("product_id").isNotNull())
+    """Revenue, units, sales and products per brand of the built warehouse.
+
+    Only the lookups this report needs are made: the customer (its fan-out
+    changes the number of sales) and the product; fact ids are not needed.
+    """
+    clean = cleanse(_raw(spark, tables_dir))
+    keyed_products = D.product_keys(clean)
+    fact = build_fact(clean, D.dim_customer(clean), None, keyed_products, None, None,
+                      with_ids=False).where(F.col("product_id").isNotNull())
     per_product = fact.groupBy("product_id").agg(
         F.sum("total_price").alias("_revenue"),
         F.sum("quantity").alias("_units"),
         F.count(F.lit(1)).alias("_sales"),
     )
-    products = w["dim_product"].select("product_id", "brand_id")
-    brands = w["dim_brand"]
+    brands = D.dim_brand(clean)
+    products = D.dim_product(keyed_products, brands, D.dim_product_category(clean)).select(
+        "product_id", "brand_id")
     joined = per_product.join(products, "product_id").join(brands, "brand_id", "left")
     return joined.groupBy("brand_name").agg(
         F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),

@@ -44,3 +44,21 @@ def test_line_total_rounds_once(spark):
                                "q int, p string")
     got = [r[0] for r in df.select(line_total("q", parse_decimal("p"))).collect()]
     assert got == [Decimal("3.02"), Decimal("20.00"), None, None]
+
+
+def test_strict_mode_rejects_bad_text(spark):
+    from starmart.operators.cleanse import ParseError, cleanse_sales, cleanse_sales_strict
+    from starmart.schema import RAW_COLUMNS
+
+    good = {c: "x" for c in RAW_COLUMNS}
+    good.update(customer_age="30", product_price="1.50", sale_quantity="2", sale_date="1/5/2021",
+                product_weight="1", product_rating="4", product_reviews="3",
+                product_release_date="1/1/2020", product_expiry_date="1/1/2030")
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    ok = spark.createDataFrame([tuple(good[c] for c in RAW_COLUMNS)], schema)
+    assert cleanse_sales_strict(ok).count() == 1
+    bad_row = dict(good, sale_quantity="many")
+    bad = spark.createDataFrame([tuple(bad_row[c] for c in RAW_COLUMNS)], schema)
+    assert cleanse_sales(bad).first().sale_quantity_clean is None
+    with pytest.raises(ParseError):
+        cleanse_sales_strict(bad)
