@@ -1,7 +1,7 @@
 """Table layouts of the sales model: the raw text table and the warehouse.
 
 The raw table is loaded by position, so the column order below is part of the
-contract with the delivered CSV files.
+agreement with the delivered CSV files.
 """
 
 from __future__ import annotations

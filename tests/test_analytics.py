@@ -9,7 +9,7 @@ from starmart.plans import analytics as A
 from starmart.plans import ingest
 
 from conftest import sample
-from test_csv_records import reference_parse
+from test_csv_records import plain_parse
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -109,7 +109,7 @@ def test_late_record_report(spark):
                                               "late": 0, "max": None})
         if r.record_no == 0:
             continue
-        reason, fields = reference_parse(r.record)
+        reason, fields = plain_parse(r.record)
         if reason is not None:
             continue
         e["records"] += 1

@@ -3,7 +3,7 @@
 import pytest
 
 from starmart.plans import analytics, ingest, jobs, quality, reports, warehouse
-from starmart.plans.oracle import reference_sql
+from starmart.plans.expected import expected_sql
 
 from conftest import duckdb_rows, normalized, sample
 
@@ -11,16 +11,16 @@ QUERIES = {
     name: getattr(module, name)
     for module in (analytics, ingest, jobs, quality, reports, warehouse)
     for name in dir(module)
-    if name in reference_sql()
+    if name in expected_sql()
 }
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(expected_sql()))
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_expected_sql(spark, name, sf):
     tables = sample(sf)
     df = QUERIES[name](spark, tables)
-    cols, expected = duckdb_rows(reference_sql()[name], tables)
+    cols, expected = duckdb_rows(expected_sql()[name], tables)
     assert df.columns == cols
     got = normalized(tuple(r) for r in df.collect())
     assert got == normalized(expected)
