@@ -95,12 +95,3 @@ def survivors(
     return df.groupBy(*key).agg(best).select(
         *key, *[F.col("__best")[a].alias(a) for a in attributes]
     )
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Conjunction of NULL-safe equalities between columns of two frames."""
-    cond = None
-    for lc, rc in pairs:
-        term = left[lc].eqNullSafe(right[rc])
-        cond = term if cond is None else cond & term
-    return cond

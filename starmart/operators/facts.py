@@ -2,9 +2,10 @@
 
 Lookups compare the cleansed values NULL-safely. Each dimension is projected
 down to its lookup columns and key before the join, so only narrow rows
-cross a shuffle, and no join carries a strategy hint: adaptive execution
-broadcasts the small dimensions from their measured size and leaves the ones
-that grow with the data to a shuffled join.
+cross a shuffle. A projected dimension is broadcast only when the optimizer's
+size estimate (from the written files' statistics) is under a bound; larger
+ones, such as customers that grow with the data, stay shuffled joins that
+adaptive execution may still convert or split for skew at run time.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import number_rows
 from starmart.functions.parsing import line_total
 from starmart.operators.dimensions import CUSTOMER_ATTRIBUTES, CUSTOMER_LOOKUP
+from starmart.session import broadcast_if_small
+
+# Lookup tables up to this estimated size are broadcast to the fact's tasks.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 FACT_COLUMNS = [
     "sale_id", "sale_date", "quantity", "total_price", "customer_id", "seller_id",
@@ -22,11 +27,16 @@ FACT_COLUMNS = [
 ]
 
 
-def _lookup(facts: DataFrame, dim: DataFrame, pairs, id_col: str, how: str = "left") -> DataFrame:
-    """Left-join ``dim`` on NULL-safe equality of (fact column, dim column) pairs."""
-    renamed = dim.select(
+def _lookup(facts: DataFrame, dim: DataFrame, pairs, id_col: str, how: str = "left",
+            broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Left-join ``dim`` on NULL-safe equality of (fact column, dim column) pairs.
+
+    The projected dimension is broadcast when its estimated size is at most
+    ``broadcast_bytes``; larger ones stay shuffled joins.
+    """
+    renamed = broadcast_if_small(dim.select(
         F.col(id_col), *[F.col(dc).alias(f"__{id_col}_{dc}") for _, dc in pairs]
-    )
+    ), broadcast_bytes)
     cond = None
     for fc, dc in pairs:
         term = facts[fc].eqNullSafe(renamed[f"__{id_col}_{dc}"])

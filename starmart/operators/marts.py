@@ -20,11 +20,6 @@ from starmart.schema import MEAN, MONEY_SUM
 UNKNOWN = "Unknown"
 
 
-def money_sum(c: Column | str) -> Column:
-    """Sum of money values as decimal(20,2); NULLs skipped, NULL if all are NULL."""
-    return F.sum(c).cast(MONEY_SUM)
-
-
 def mean(total: Column | str, count: Column | str) -> Column:
     """``total / count`` rounded half up to six decimals; NULL when count is 0."""
     t = F.col(total) if isinstance(total, str) else total

@@ -13,7 +13,7 @@ from starmart.operators import audits as A
 from starmart.operators import checks as C
 from starmart.operators import dimensions as D
 from starmart.operators.cleanse import cleanse_sales as cleanse
-from starmart.schema import WAREHOUSE_WIDTHS
+from starmart.schema import UNIQUE_KEYS, WAREHOUSE_WIDTHS
 from starmart.sources.tables import read_table
 
 
@@ -38,11 +38,7 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warehouse natural keys shared by several rows (NULL-bearing rows exempt)."""
-    keys = {
-        "wh_dim_location": ["store_city", "store_state", "store_country"],
-        "wh_dim_store": ["store_name", "store_address"],
-        "wh_dim_product": ["product_name", "product_price", "product_color", "product_size"],
-    }
+    keys = {f"wh_{t}": cols for t, cols in UNIQUE_KEYS.items()}
     # decimal(10,2) renders with exactly two decimals.
     formats = {"product_price": F.col("product_price").cast("decimal(10,2)").cast("string")}
     return C.unique_key_violations(
