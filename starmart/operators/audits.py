@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import parse_date, parse_decimal, parse_int
+from starmart.functions.parsing import line_total, parse_date, parse_decimal, parse_int
 from starmart.operators.dimensions import CUSTOMER_LOOKUP
 from starmart.schema import (
     DATE_COLUMNS, DECIMAL_COLUMNS, INT_COLUMNS, MONEY, RAW_COLUMNS, raw_width,
@@ -38,6 +38,40 @@ def parse_failures(raw: DataFrame) -> DataFrame:
     )
 
 
+# Declared precision of the warehouse's stored decimals, per typed raw value.
+STORED_DECIMALS = [
+    ("product_price", "decimal(10,2)"),
+    ("product_weight", "decimal(10,2)"),
+    ("product_rating", "decimal(3,2)"),
+]
+
+
+def precision_violations(clean: DataFrame) -> DataFrame:
+    """(column_name, declared_type, violations): parsed values too large to store.
+
+    A parsed decimal violates when rounding it to the stored type overflows;
+    ``total_price`` violates when quantity and price are present but their
+    rounded product does not fit decimal(10,2). All columns are reported.
+    """
+    checks = [
+        (c, t, F.col(f"{c}_clean").isNotNull() & F.col(f"{c}_clean").try_cast(t).isNull())
+        for c, t in STORED_DECIMALS
+    ]
+    total = line_total("sale_quantity_clean", "product_price_clean")
+    checks.append((
+        "total_price", "decimal(10,2)",
+        F.col("sale_quantity_clean").isNotNull() & F.col("product_price_clean").isNotNull()
+        & total.isNull(),
+    ))
+    counts = clean.agg(*[F.count_if(cond).alias(c) for c, _, cond in checks])
+    stacked = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("declared_type"),
+                 F.col(c).cast("bigint").alias("violations"))
+        for c, t, _ in checks
+    ])).alias("v"))
+    return stacked.select("v.column_name", "v.declared_type", "v.violations")
+
+
 def raw_width_violations(raw: DataFrame) -> DataFrame:
     widths = {c: raw_width(c) for c in RAW_COLUMNS if raw_width(c) is not None}
     return width_violations(raw, widths)

@@ -111,3 +111,8 @@ def product_price_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller emails whose rows disagree on the other seller attributes."""
     return A.seller_conflicts(_raw(spark, tables_dir))
+
+
+def raw_precision_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed raw numbers too large for the warehouse's stored decimal types."""
+    return A.precision_violations(cleanse(_raw(spark, tables_dir)))
