@@ -72,3 +72,15 @@ def test_year_filter_prunes_partitions(spark):
     from starmart.sources.tables import TableStore
     back = TableStore(spark, root).read("fact_sales").drop("sale_year")
     assert sorted(back.collect()) == sorted(whole.collect())
+
+
+def test_top_k_plans_avoid_full_sorts(spark):
+    d = sample("sf0.01")
+    assert "TakeOrderedAndProject" in plan_text(reports.top_products_by_revenue(spark, d))
+    assert "WindowGroupLimit" in plan_text(reports.top_products_per_pet_category(spark, d))
+
+
+def test_raw_scans_prune_columns(spark):
+    text = plan_text(warehouse.raw_monthly_revenue(spark, sample("sf0.01")))
+    assert "product_description" not in text
+    assert "supplier_name" not in text
