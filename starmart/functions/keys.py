@@ -49,28 +49,41 @@ def with_surrogate_key(
 
 
 def number_rows(
-    df: DataFrame, id_col: str, buckets: int = DEFAULT_KEY_BUCKETS
+    df: DataFrame, id_col: str, buckets: int = DEFAULT_KEY_BUCKETS,
+    chunk: int = 1_000_000,
 ) -> DataFrame:
     """Give every row of ``df`` a unique id that depends only on the row values.
 
     Identical rows are interchangeable, so they are first counted with a
     map-side combined aggregate; a row repeated very many times therefore never
-    sends its copies to one task. The distinct rows are numbered as in
-    :func:`with_surrogate_key`, each reserving one id per copy.
+    sends its copies to one task. Each distinct row then becomes one or more
+    chunks of at most ``chunk`` copies, and chunks are numbered as in
+    :func:`with_surrogate_key` with the chunk index in the bucket hash, so the
+    copies of a very frequent row are generated by many tasks. Each chunk
+    reserves one id per copy.
     """
     cols = list(df.columns)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+    chunked = counted.select(
+        *cols, "__copies",
+        F.explode(F.sequence(F.lit(0).cast("bigint"),
+                             F.floor((F.col("__copies") - 1) / chunk).cast("bigint"))).alias("__k"),
+    ).select(
+        *cols, "__k",
+        F.least(F.lit(chunk).cast("bigint"), F.col("__copies") - F.col("__k") * chunk).alias("__n"),
+    )
+    key = [*cols, "__k"]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets))
     w = (
         Window.partitionBy("__bucket")
-        .orderBy(*key_order(cols))
+        .orderBy(*key_order(key))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranged = counted.withColumn("__bucket", bucket).withColumn(
-        "__end", F.sum("__copies").over(w)
+    ranged = chunked.withColumn("__bucket", bucket).withColumn(
+        "__first", F.sum("__n").over(w) - F.col("__n")
     )
     slots = ranged.select(
-        F.explode(F.sequence(F.col("__end") - F.col("__copies"), F.col("__end") - 1)).alias("__slot"),
+        F.explode(F.sequence(F.col("__first"), F.col("__first") + F.col("__n") - 1)).alias("__slot"),
         "__bucket",
         *cols,
     )

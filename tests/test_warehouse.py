@@ -111,3 +111,19 @@ def test_one_per_sale_keeps_raw_rows(spark):
     raw = spark.read.parquet(f"{sample('odd')}/mock_data_raw.parquet")
     fact = build_warehouse(raw, one_per_sale=True)["fact_sales"]
     assert fact.count() == raw.count()
+
+
+def test_row_ids_split_hot_copies(spark):
+    from starmart.functions.keys import number_rows
+
+    # A made-up table: one row repeated 2,500 times among a few distinct rows.
+    rows = [(1, "a")] * 2500 + [(2, "b"), (2, "b"), (3, None)]
+    df = spark.createDataFrame(rows, "k int, v string")
+    ids = number_rows(df, "id", buckets=16, chunk=100)
+    got = ids.collect()
+    assert len(got) == len(rows)
+    assert len({r.id for r in got}) == len(rows)
+    assert sorted((r.k, r.v) for r in got if r.v is not None) == sorted(
+        (k, v) for k, v in rows if v is not None)
+    again = number_rows(df.repartition(5), "id", buckets=16, chunk=100)
+    assert sorted(r.id for r in again.collect()) == sorted(r.id for r in got)
