@@ -195,5 +195,5 @@ def source_tag(tables_dir: str) -> str:
 
 def csv_bootstrap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivered file into the raw table; per-file record counts."""
-    target = f"{work_root(spark)}/raw_sales/{source_tag(tables_dir)}"
+    target = f"{work_root(spark)}/raw_sales/v2/{source_tag(tables_dir)}"
     return load_deliveries(_records(spark, tables_dir), target)
