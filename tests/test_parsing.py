@@ -62,3 +62,34 @@ def test_strict_mode_rejects_bad_text(spark):
     assert cleanse_sales(bad).first().sale_quantity_clean is None
     with pytest.raises(ParseError):
         cleanse_sales_strict(bad)
+
+
+def python_int(text):
+    """The integer rule written out in plain Python."""
+    import re
+
+    if text is None:
+        return None
+    t = re.sub(r"^\s+|\s+$", "", text)
+    if not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", t):
+        return None
+    whole = t.split(".")[0]
+    value = int(whole) if whole not in ("", "+", "-") else 0
+    return value if -2**31 <= value < 2**31 else None
+
+
+def test_int_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=400, database=None, derandomize=True)
+    @given(st.text(alphabet=" +-.0123456789x\t", max_size=14))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r[0] for r in df.select(parse_int("s")).collect()]
+    assert got == [python_int(s) for s in samples]

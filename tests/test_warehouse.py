@@ -127,3 +127,29 @@ def test_row_ids_split_hot_copies(spark):
         (k, v) for k, v in rows if v is not None)
     again = number_rows(df.repartition(5), "id", buckets=16, chunk=100)
     assert sorted(r.id for r in again.collect()) == sorted(r.id for r in got)
+
+
+def test_null_email_customers_find_their_facts(spark):
+    w = build(spark, {"customer_email": None})
+    assert w["dim_customer"].count() == 2
+    fact = w["fact_sales"]
+    assert fact.count() == 2 and fact.where(F.col("customer_id").isNull()).count() == 0
+
+
+def test_null_supplier_name_reads_unknown(spark):
+    w = build(spark, {"supplier_name": None})
+    assert w["dim_supplier"].count() == 2
+    names = {r.name for r in marts_of(w)["mart_supplier"].collect()}
+    assert names == {"x", "Unknown"}
+
+
+def test_missing_store_name_drops_from_store_mart(spark):
+    w = build(spark, {"store_name": None})
+    assert w["fact_sales"].where(F.col("store_id").isNull()).count() == 1
+    assert revenue(marts_of(w)["mart_store"]) == Decimal("20.00")
+
+
+def test_impossible_date_drops_from_calendar_mart(spark):
+    w = build(spark, {"sale_date": "2/30/2021"})
+    assert w["fact_sales"].where(F.col("sale_date").isNull()).count() == 1
+    assert revenue(marts_of(w)["mart_date"]) == Decimal("20.00")
