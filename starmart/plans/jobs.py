@@ -22,7 +22,7 @@ from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators import marts as M
 from starmart.operators.facts import fact_sales as build_fact
 from starmart.plans.ingest import load_deliveries, raw_table, source_tag
-from starmart.plans.reports import read_warehouse
+from starmart.plans.reports import WAREHOUSE_INPUTS, read_warehouse
 from starmart.schema import FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, WAREHOUSE_TABLES
 from starmart.session import work_root
 from starmart.sources.tables import TableStore, read_table
@@ -184,15 +184,10 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_table(spark, f"{root}/raw_sales")
     build_star(spark, raw, f"{root}/warehouse")
     store = TableStore(spark, f"{root}/warehouse")
-    tables = {n: store.read(n) for n in read_warehouse_names()}
+    tables = {n: store.read(n) for n in WAREHOUSE_INPUTS}
     return reports_from(spark, tables, f"{root}/marts")
 
 
-def read_warehouse_names() -> list[str]:
-    return ["fact_sales", "dim_product", "dim_customer", "dim_date", "dim_store",
-            "dim_location", "dim_supplier"]
-
-
 def mart_coverage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mart: fact rows and revenue, rows joined, mart revenue and revenue lost."""
     w = read_warehouse(spark, tables_dir)
@@ -292,7 +287,7 @@ def main(argv: list[str] | None = None) -> None:
         raw = raw_table(spark, f"{args.target}/raw_sales")
         build_star(spark, raw, f"{args.target}/warehouse")
         store = TableStore(spark, f"{args.target}/warehouse")
-        tables = {n: store.read(n) for n in read_warehouse_names()}
+        tables = {n: store.read(n) for n in WAREHOUSE_INPUTS}
         reports_from(spark, tables, f"{args.target}/marts").show()
 
 
