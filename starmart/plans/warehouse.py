@@ -90,15 +90,15 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Revenue, average sale total and units per month of the fact (with fan-out).
 
     Only the customer lookup can change the number of fact rows, so it is the
-    only one performed; the date dimension holds every non-NULL sale date, so
-    the join to it reduces to dropping NULL dates.
+    only one performed. The date dimension holds every non-NULL sale date of
+    the same rows exactly once, so joining it keeps exactly the facts with a
+    date and adds their month and year; both are computed from the date
+    directly, which spares a scan and a shuffle.
     """
     customers = D.dim_customer(clean)
     fact = build_fact(clean, customers, None, None, None, None, with_ids=False)
-    dates = D.dim_date(clean)
     p = fact_partials(fact, ["sale_date"])
-    joined = p.join(dates.select(F.col("date").alias("sale_date"), "year", "month"), "sale_date")
-    g = joined.groupBy("year", "month").agg(
+    g = p.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.sum("_revenue").alias("_revenue"),
         F.sum("_units").alias("_units"),
         F.sum("_priced").alias("_priced"),
