@@ -93,7 +93,7 @@ def dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the sales of newly delivered files to the fact; returns the rows appended.
+    """Append the sales of newly delivered files to the fact; returns all appended rows.
 
     Keys resolve against the updated customer dimension and the published
     product, store and supplier dimensions; products are looked up by name,
@@ -101,7 +101,9 @@ def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     the unrounded price. A sale whose product, store or supplier is not
     published keeps a NULL key. The fact and the list of appended files are
     published together as one version, so a stop never leaves one without the
-    other, and files already appended are skipped on the next run.
+    other, and files already appended are skipped on the next run. The
+    result is every row appended so far on top of the published fact, so a
+    re-run with no new files returns the same rows.
     """
     store = _store(spark, tables_dir)
     customers = upsert_customers(spark, tables_dir)
@@ -133,4 +135,5 @@ def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
         "files": seen.unionByName(fresh.select("file_name").distinct()),
     })
     state = store.current("fact_state")
-    return spark.read.parquet(f"{state}/fact").where(F.col("sale_id") > F.lit(offset))
+    published_max = _max_id(read_table(spark, tables_dir, "wh_fact_sales"), "sale_id")
+    return spark.read.parquet(f"{state}/fact").where(F.col("sale_id") > F.lit(published_max))

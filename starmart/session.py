@@ -10,22 +10,27 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh private folder, which is then recorded in the
-    session so that later calls share it.
+    that setting gets a fresh private folder, made once per application and
+    shared by later calls.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="starmart-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="starmart-")
+        sc.setCheckpointDir(f"{_LOCAL_ROOTS[app]}/checkpoints")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
