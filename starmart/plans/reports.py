@@ -8,6 +8,8 @@ previous version, and return the published rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,12 +35,14 @@ def read_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
     return {name: read_table(spark, tables_dir, file) for name, file in WAREHOUSE_INPUTS.items()}
 
 
-def mart_store_root(spark: SparkSession) -> TableStore:
-    return TableStore(spark, f"{work_root(spark)}/marts")
+def mart_store_root(spark: SparkSession, tables_dir: str) -> TableStore:
+    """Where the marts built from ``tables_dir`` are published."""
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return TableStore(spark, f"{work_root(spark)}/marts/{tag}")
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    store = mart_store_root(spark)
+def _publish(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    store = mart_store_root(spark, tables_dir)
     store.publish(name, df)
     return store.read(name)
 
@@ -46,7 +50,7 @@ def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def _mart(name: str):
     def build(spark: SparkSession, tables_dir: str) -> DataFrame:
         marts = M.build_marts(read_warehouse(spark, tables_dir))
-        return _publish(spark, name, marts[name])
+        return _publish(spark, tables_dir, name, marts[name])
     build.__name__ = name
     build.__doc__ = f"Build {name} from the warehouse and publish it, replacing the previous one."
     return build
