@@ -42,12 +42,14 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     """Append delivered files to the raw table at ``target`` exactly once.
 
-    Each run writes the loaded rows (``raw``), the quarantined records
-    (``quarantine``) and the per-file counts (``files``) under ``target`` as
-    one batch folder named after the files it covers; a batch is committed by
-    its ``files`` part, written last. Files already listed in a committed batch
-    are skipped, so a re-run after a stop neither loses nor doubles a file.
-    Returns the per-file counts of all committed batches.
+    Each run parses its new files once and writes, under ``target``, one
+    batch folder named after the files it covers: ``records`` (partitioned
+    into ``outcome=loaded`` rows with the 50 raw columns and
+    ``outcome=rejected`` records with their text and reason) and the per-file
+    counts ``files``, written last, which commit the batch. Files already
+    listed in a committed batch are skipped, so a re-run after a stop neither
+    loses nor doubles a file. Returns the per-file counts of all committed
+    batches.
     """
     spark = records.sparkSession
     target = target.rstrip("/")
@@ -97,9 +99,12 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
         )
         counts.write.mode("overwrite").parquet(f"{batch}/files")
         committed.append(f"{batch}/files")
+    if not committed:
+        return spark.createDataFrame([], FILE_COUNTS_SCHEMA)
     return spark.read.parquet(*committed)
 
 
+FILE_COUNTS_SCHEMA = "file_name string, records bigint, loaded bigint, rejected bigint"
 C_RECORD_SCHEMA = (
     "file_name string, record_no bigint, record string, reason string, fields int"
 )
@@ -155,6 +160,8 @@ def load_csv_files(spark: SparkSession, paths: list[str], target: str) -> DataFr
             F.count_if(F.col(CORRUPT).isNotNull()).cast("bigint").alias("rejected"),
         ).write.mode("overwrite").parquet(f"{batch}/files")
         committed.append(f"{batch}/files")
+    if not committed:
+        return spark.createDataFrame([], FILE_COUNTS_SCHEMA)
     return spark.read.parquet(*committed)
 
 
