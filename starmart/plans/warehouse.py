@@ -116,13 +116,12 @@ def raw_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_revenue(cleanse(_raw(spark, tables_dir)))
 
 
-def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue, units, sales and products per brand of the built warehouse.
+def _product_revenue(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-product revenue, units and sales of the fact, and the keyed products.
 
-    Only the lookups this report needs are made: the customer (its fan-out
+    Only the lookups these reports need are made: the customer (its fan-out
     changes the number of sales) and the product; fact ids are not needed.
     """
-    clean = cleanse(_raw(spark, tables_dir))
     keyed_products = D.product_keys(clean)
     fact = build_fact(clean, D.dim_customer(clean), None, keyed_products, None, None,
                       with_ids=False).where(F.col("product_id").isNotNull())
@@ -131,11 +130,14 @@ def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("quantity").alias("_units"),
         F.count(F.lit(1)).alias("_sales"),
     )
-    brands = D.dim_brand(clean)
-    products = D.dim_product(keyed_products, brands, D.dim_product_category(clean)).select(
-        "product_id", "brand_id")
-    joined = per_product.join(products, "product_id").join(brands, "brand_id", "left")
-    return joined.groupBy("brand_name").agg(
+    return per_product, keyed_products
+
+
+def _revenue_by_parent(per_product: DataFrame, products: DataFrame, parent: DataFrame,
+                       key: str, name: str) -> DataFrame:
+    joined = per_product.join(products.select("product_id", key), "product_id").join(
+        parent, key, "left")
+    return joined.groupBy(name).agg(
         F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
         F.sum("_units").cast("bigint").alias("total_sold"),
         F.sum("_sales").cast("bigint").alias("sales"),
@@ -143,6 +145,52 @@ def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, sales and products per brand of the built warehouse."""
+    clean = cleanse(_raw(spark, tables_dir))
+    per_product, keyed = _product_revenue(clean)
+    brands = D.dim_brand(clean)
+    products = D.dim_product(keyed, brands, D.dim_product_category(clean))
+    return _revenue_by_parent(per_product, products, brands, "brand_id", "brand_name")
+
+
+def revenue_by_product_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, sales and products per product category of the built warehouse."""
+    clean = cleanse(_raw(spark, tables_dir))
+    per_product, keyed = _product_revenue(clean)
+    categories = D.dim_product_category(clean)
+    products = D.dim_product(keyed, D.dim_brand(clean), categories)
+    return _revenue_by_parent(per_product, products, categories, "category_id",
+                              "category_name")
+
+
+def revenue_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, sales and distinct customers per seller of the built warehouse.
+
+    Sellers are the seller dimension's rows (one per email, NULL included);
+    the fact's customer fan-out is kept, as in every report on the fact.
+    """
+    clean = cleanse(_raw(spark, tables_dir))
+    sellers = D.dim_seller(clean)
+    fact = build_fact(clean, D.dim_customer(clean), sellers, None, None, None, with_ids=False)
+    per_pair = fact.groupBy("seller_id", "customer_id").agg(
+        F.sum("total_price").alias("_revenue"),
+        F.sum("quantity").alias("_units"),
+        F.count(F.lit(1)).alias("_sales"),
+    )
+    per_seller = per_pair.groupBy("seller_id").agg(
+        F.sum("_revenue").cast(MONEY_SUM).alias("total_revenue"),
+        F.sum("_units").cast("bigint").alias("total_sold"),
+        F.sum("_sales").cast("bigint").alias("sales"),
+        F.count("customer_id").alias("customers"),
+    )
+    # Seller ids are unique, so this lookup adds no rows.
+    return per_seller.join(sellers, "seller_id").select(
+        "email", "first_name", "last_name", "country", "total_revenue", "total_sold",
+        "sales", "customers",
+    )
+
+
 def store_location_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores without a location key, and whether their location row exists."""
     clean = cleanse(_raw(spark, tables_dir))
