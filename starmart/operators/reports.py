@@ -27,6 +27,20 @@ def top_k(mart: DataFrame, order: Sequence[Column], k: int = 10) -> DataFrame:
     return ranked.select("rank", *mart.columns)
 
 
+def mart_top_k(mart: DataFrame, measure: str, key: Sequence[str], k: int | None = 10,
+               descending: bool = True) -> DataFrame:
+    """Rows of ``mart`` ranked by ``measure`` (NULLs last), ties by ``key`` ascending.
+
+    With ``k=None`` every row is ranked (a full, range-partitioned sort);
+    otherwise only the first ``k`` are kept.
+    """
+    first = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
+    order = [first, *asc_nulls_first(key)]
+    if k is not None:
+        return top_k(mart, order, k)
+    return mart.orderBy(*order)
+
+
 def top_k_per_group(mart: DataFrame, group: Sequence[str], order: Sequence[Column],
                     k: int = 3) -> DataFrame:
     """The first ``k`` rows of each group of ``mart`` with ``rank`` 1..k."""

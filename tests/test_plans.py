@@ -84,3 +84,16 @@ def test_raw_scans_prune_columns(spark):
     text = plan_text(warehouse.raw_monthly_revenue(spark, sample("sf0.01")))
     assert "product_description" not in text
     assert "supplier_name" not in text
+
+
+def test_generic_top_k_matches_named_report(spark):
+    from starmart.operators.reports import mart_top_k
+
+    d = sample("sf0.01")
+    fact = spark.read.parquet(f"{d}/wh_fact_sales.parquet")
+    products = spark.read.parquet(f"{d}/wh_dim_product.parquet")
+    mart = M.mart_product(fact, products)
+    key = ["product_id", "product_name", "pet_category", "product_rating", "product_reviews"]
+    generic = mart_top_k(mart, "total_revenue", key, k=10).collect()
+    named = reports.top_products_by_revenue(spark, d).collect()
+    assert [tuple(r) for r in generic] == [tuple(r) for r in named]
