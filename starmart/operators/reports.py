@@ -31,8 +31,9 @@ def mart_top_k(mart: DataFrame, measure: str, key: Sequence[str], k: int | None
                descending: bool = True) -> DataFrame:
     """Rows of ``mart`` ranked by ``measure`` (NULLs last), ties by ``key`` ascending.
 
-    With ``k=None`` every row is ranked (a full, range-partitioned sort);
-    otherwise only the first ``k`` are kept.
+    With ``k=None`` the whole mart is returned in that order (a
+    range-partitioned sort, without ranks); otherwise the first ``k`` rows
+    are returned with their rank.
     """
     first = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
     order = [first, *asc_nulls_first(key)]
