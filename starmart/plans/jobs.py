@@ -271,7 +271,11 @@ def read_fact_years(spark: SparkSession, root: str, years: list[int]) -> DataFra
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m starmart.plans.jobs star|reports SOURCE TARGET``."""
+    """Command line: ``python -m starmart.plans.jobs star|reports|refresh SOURCE TARGET``.
+
+    ``reports`` reads either a warehouse published by ``star`` or folders of
+    ``wh_*`` Parquet tables.
+    """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("job", choices=["star", "reports", "refresh"])
     parser.add_argument("source", help="folder holding the input tables")
@@ -281,7 +285,13 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "star":
         build_star(spark, read_table(spark, args.source, "mock_data_raw"), args.target).show()
     elif args.job == "reports":
-        reports_from(spark, read_warehouse(spark, args.source), args.target).show()
+        store = TableStore(spark, args.source)
+        if store.exists("fact_sales"):
+            # A warehouse published by the star job.
+            tables = {n: store.read(n) for n in WAREHOUSE_INPUTS}
+        else:
+            tables = read_warehouse(spark, args.source)
+        reports_from(spark, tables, args.target).show()
     else:
         load_deliveries(read_table(spark, args.source, "sales_csv"), f"{args.target}/raw_sales")
         raw = raw_table(spark, f"{args.target}/raw_sales")
