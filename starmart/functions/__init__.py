@@ -1,0 +1 @@
+"""Column expressions and key helpers: typed parsing, surrogate keys, survivors, row ids."""

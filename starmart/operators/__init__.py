@@ -1,0 +1 @@
+"""DataFrame building blocks: cleansing, dimensions, the fact, marts, reports, checks and audits."""

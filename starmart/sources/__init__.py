@@ -1,0 +1 @@
+"""Inputs and outputs: Parquet tables with versioned publishing, CSV records and files, JDBC."""

@@ -1,0 +1 @@
+"""Structured Streaming stages over delivered CSV records."""
