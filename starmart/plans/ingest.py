@@ -9,6 +9,7 @@ which files it has loaded, so a re-run after a stop loads each file once.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     batch folder named after the files it covers: ``records`` (partitioned
     into ``outcome=loaded`` rows with the 50 raw columns and
     ``outcome=rejected`` records with their text and reason) and the per-file
-    counts ``files``, written last, which commit the batch. Files already
+    counts ``files``, written last, which commit the batch. Each attempt
+    writes a new folder, so nothing written before is removed. Files already
     listed in a committed batch are skipped, so a re-run after a stop neither
     loses nor doubles a file. Returns the per-file counts of all committed
     batches.
@@ -62,14 +64,15 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     if committed:
         done = spark.read.parquet(*committed).select("file_name")
         pending = records.join(done, "file_name", "left_anti")
-    # The batch is named after the set of files it covers, from a distributed
-    # order-insensitive digest, so a re-run of a stopped batch reuses its folder.
+    # The batch is named after the set of files it covers (a distributed,
+    # order-insensitive digest) plus an attempt suffix: a stopped attempt's
+    # folder stays uncommitted and is never read or removed.
     digest = pending.select("file_name").distinct().agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.pmod(F.xxhash64("file_name"), F.lit(2**61 - 1)).cast("decimal(38,0)")).alias("h"),
     ).first()
     if digest["n"]:
-        batch = f"{target}/batches/b-{digest['n']}-{digest['h']}"
+        batch = f"{target}/batches/b-{digest['n']}-{digest['h']}-{uuid.uuid4().hex[:12]}"
         # One parse and one write: loaded and rejected records land in two
         # partitions of the same output.
         parsed = C.split_records(pending).select(
@@ -83,7 +86,7 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
             *[F.when(F.col("reason").isNull(), F.get("fields", i)).alias(c)
               for i, c in enumerate(RAW_COLUMNS)],
         )
-        parsed.write.mode("overwrite").partitionBy("outcome").parquet(f"{batch}/records")
+        parsed.write.mode("errorifexists").partitionBy("outcome").parquet(f"{batch}/records")
         written = spark.read.parquet(f"{batch}/records")
         per_file = written.groupBy("file_name").agg(
             F.count_if(F.col("outcome") == "loaded").alias("loaded"),
@@ -97,7 +100,7 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
             F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
             F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         )
-        counts.write.mode("overwrite").parquet(f"{batch}/files")
+        counts.write.mode("errorifexists").parquet(f"{batch}/files")
         committed.append(f"{batch}/files")
     if not committed:
         return spark.createDataFrame([], FILE_COUNTS_SCHEMA)
@@ -150,15 +153,15 @@ def load_csv_files(spark: SparkSession, paths: list[str], target: str) -> DataFr
     fs_paths = [p for p in paths if _qualified(spark, p) not in done]
     if fs_paths:
         digest = hashlib.sha1("\n".join(sorted(fs_paths)).encode("utf-8")).hexdigest()[:24]
-        batch = f"{target}/batches/f-{digest}"
+        batch = f"{target}/batches/f-{digest}-{uuid.uuid4().hex[:12]}"
         staged = stage_delivered_csv(spark, fs_paths, f"{batch}/_staged")
-        loaded_rows(staged).write.mode("overwrite").parquet(f"{batch}/raw")
-        rejected_rows(staged).write.mode("overwrite").parquet(f"{batch}/quarantine")
+        loaded_rows(staged).write.mode("errorifexists").parquet(f"{batch}/raw")
+        rejected_rows(staged).write.mode("errorifexists").parquet(f"{batch}/quarantine")
         staged.groupBy("file_name").agg(
             F.count(F.lit(1)).cast("bigint").alias("records"),
             F.count_if(F.col(CORRUPT).isNull()).cast("bigint").alias("loaded"),
             F.count_if(F.col(CORRUPT).isNotNull()).cast("bigint").alias("rejected"),
-        ).write.mode("overwrite").parquet(f"{batch}/files")
+        ).write.mode("errorifexists").parquet(f"{batch}/files")
         committed.append(f"{batch}/files")
     if not committed:
         return spark.createDataFrame([], FILE_COUNTS_SCHEMA)
@@ -202,5 +205,5 @@ def source_tag(tables_dir: str) -> str:
 
 def csv_bootstrap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivered file into the raw table; per-file record counts."""
-    target = f"{work_root(spark)}/raw_sales/v2/{source_tag(tables_dir)}"
+    target = f"{work_root(spark)}/raw_sales/v3/{source_tag(tables_dir)}"
     return load_deliveries(_records(spark, tables_dir), target)

@@ -51,13 +51,13 @@ def read_delivered_csv(spark: SparkSession, paths: Sequence[str] | str,
 
 def stage_delivered_csv(spark: SparkSession, paths: Sequence[str] | str, staging: str,
                         multi_line: bool = True) -> DataFrame:
-    """Parse the files once into Parquet at ``staging`` and return the staged rows.
+    """Parse the files once into Parquet at ``staging`` (a new folder) and return the rows.
 
     Spark refuses queries that touch only the reader's corrupt-record column,
     and splitting loaded from rejected rows would parse the files twice; the
     staged copy serves both splits from one parse.
     """
-    read_delivered_csv(spark, paths, multi_line).write.mode("overwrite").parquet(staging)
+    read_delivered_csv(spark, paths, multi_line).write.mode("errorifexists").parquet(staging)
     return spark.read.parquet(staging)
 
 

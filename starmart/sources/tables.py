@@ -114,7 +114,7 @@ class TableStore:
                       partition_by: list[str] | None = None) -> str:
         """Write ``df`` as an unpublished version of ``name``; returns the version."""
         version = version or f"v-{uuid.uuid4().hex}"
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
@@ -141,6 +141,6 @@ class TableStore:
         version = f"v-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{version}"
         for part, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{path}/{part}")
+            df.write.mode("errorifexists").parquet(f"{path}/{part}")
         self.commit(name, version)
         return path
