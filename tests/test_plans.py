@@ -97,3 +97,8 @@ def test_generic_top_k_matches_named_report(spark):
     generic = mart_top_k(mart, "total_revenue", key, k=10).collect()
     named = reports.top_products_by_revenue(spark, d).collect()
     assert [tuple(r) for r in generic] == [tuple(r) for r in named]
+
+
+def test_not_null_filters_reach_the_scan(spark):
+    text = plan_text(warehouse.dim_location(spark, sample("sf0.01")))
+    assert "PushedFilters: [IsNotNull(store_city)]" in text
