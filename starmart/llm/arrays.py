@@ -6,7 +6,6 @@ bytes, so a task's memory depends on its longest text, not on its row count.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +17,7 @@ SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
+_LETTERS: list[np.ndarray] = []
 
 
 def slices(
@@ -56,7 +56,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _powers(name: str, base: np.uint64, count: int) -> np.ndarray:
     if name not in _POWERS or len(_POWERS[name]) < count:
-        steps = np.full(max(count, 2 * SLICE_BYTES), base, np.uint64)
+        steps = np.full(1 << max(12, count.bit_length()), base, np.uint64)
         steps[0] = 1
         _POWERS[name] = np.cumprod(steps)
     return _POWERS[name][:count]
@@ -112,9 +112,11 @@ def letter_grams(texts: pa.Array, features: int) -> np.ndarray:
     return counts.reshape(len(lowered), features)
 
 
-@functools.cache
 def _letters() -> np.ndarray:
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+    """Whether each code point is a letter; made once per process."""
+    if not _LETTERS:
+        _LETTERS.append(np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000))
+    return _LETTERS[0]
 
 
 def sum_over_tasks(

@@ -145,11 +145,11 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Texts whose sets of ``words``-word shingles have a Jaccard similarity of at
     least ``percent`` / 100 are linked; classes are the connected components.
-    Returns ``doc_id, text_key, n_shingles, component_id``, one row per input
-    row; ``component_id`` is the smallest ``doc_id`` of the class and
-    ``text_key`` the text's MD5 digest. A null or wordless text has no shingles
-    and is a class of its own. Rows that repeat a ``doc_id`` count by their text.
-    Other columns are ignored.
+    Returns ``doc_id, text_key, n_shingles, component_id, class_key``, one row per
+    input row; ``component_id`` is the smallest ``doc_id`` of the class,
+    ``text_key`` the text's MD5 digest. A null or wordless text has no shingles, is
+    a class of its own and has a null ``class_key``. Rows that repeat a ``doc_id``
+    count by their text. Other columns are ignored.
     """
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = docs.select("doc_id", "text", text_key.alias("text_key"))
@@ -193,27 +193,31 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         classes = connected_components(links.unionByName(more))
 
     classed = rows.select("doc_id", "text_key", "n_shingles", "node").join(classes, "node", "left")
-    classed = classed.withColumn("component", F.coalesce("component", "node"))
-    smallest = classed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return classed.join(smallest, "component", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    classed = classed.withColumn("class_key", F.coalesce("component", "node"))
+    smallest = classed.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("component_id"))
+    return classed.join(smallest, "class_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "class_key"
     )
 
 
 def one_per_class(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: the one with the smallest ``doc_id``.
 
-    Rows without words all stay, except exact repeats of a ``doc_id`` and text.
-    Columns are those of ``docs``.
+    Rows without words all stay; rows that repeat both ``doc_id`` and ``text`` count as
+    one. Columns are those of ``docs``.
     """
+
+    def row_key(text_key):
+        return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(" "), F.hex(text_key)))
+
     classes = jaccard_classes(docs, words, percent)
-    first = classes.groupBy("component_id", F.col("n_shingles") == 0).agg(
+    first = classes.where("class_key IS NOT NULL").groupBy("class_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("kept")
     )
-    kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    chosen = keyed.join(kept, (keyed["doc_id"].eqNullSafe(kept["_id"])) & (keyed["_key"] == kept["_key"]), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "_key"]).drop("_key")
+    kept = first.select("kept.*").unionByName(classes.where("class_key IS NULL").select("doc_id", "text_key"))
+    keyed = docs.withColumn("_row", row_key(F.unhex(F.md5(F.coalesce("text", F.lit(""))))))
+    kept = kept.select(row_key("text_key").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def shingle_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

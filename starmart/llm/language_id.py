@@ -108,10 +108,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.2
     seen for its centroid. A null text and one without letters get ``und``,
     score 0, and are rejected. Columns of those three names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def nearest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+        known = LanguageModel(**shared.value)
         for series in texts:
             found = [pd.DataFrame({"lang": [], "score": [], "accepted": []}).astype({"lang": "object", "score": float, "accepted": bool})]
             batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])

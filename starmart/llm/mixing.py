@@ -24,19 +24,19 @@ PARTS = 256
 POINTS = 31
 
 
-def _raised(exponent: float) -> Column:
+def _raised(exponent: Column) -> Column:
     """A source's share of all tokens, raised."""
-    return F.pow(F.col("tokens") / F.col("total"), F.lit(exponent))
+    return F.pow(F.col("tokens") / F.col("total"), exponent)
 
 
-def _entropy(exponent: float) -> Column:
+def _entropy(exponent: Column) -> Column:
     """Entropy of the normalised weights, as a share of the largest possible one."""
     raised = _raised(exponent)
     total = F.sum(raised)
     return (F.log(total) - F.sum(raised * F.log(raised)) / total) / F.greatest(F.log(F.count(F.lit(1))), F.lit(1e-12))
 
 
-def _repetition(exponent: float) -> Column:
+def _repetition(exponent: Column) -> Column:
     """Passes over the most repeated source when the least repeated one is read once."""
     passes = _raised(exponent - 1)
     return F.max(passes) / F.min(passes)
@@ -52,15 +52,17 @@ def mixing_exponent(sources: DataFrame, entropy: float | None = None, repetition
     """
     if (entropy is None) == (repetition is None):
         raise ValueError("give either entropy or repetition")
+    measure, target = (_entropy, entropy) if repetition is None else (_repetition, repetition)
+    if sources.isEmpty():
+        return 1.0
     low, high = 0.0, 1.0
     for _ in range(6):
         points = [low + (high - low) * i / (POINTS + 1) for i in range(POINTS + 2)]
-        values = sources.agg(*((_entropy(x) if repetition is None else _repetition(x)) for x in points)).first()
-        if values[0] is None:
-            return 1.0
+        tried = sources.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(POINTS + 1))))
+        tried = tried.withColumn("exponent", F.lit(low) + (high - low) * F.col("at") / (POINTS + 1))
         # Both measures fall as the exponent grows.
-        target = entropy if repetition is None else repetition
-        above = max((i for i, v in enumerate(values) if v > target), default=0)
+        values = tried.groupBy("at").agg(measure(F.col("exponent")).alias("value"))
+        above = values.where(F.col("value") > target).agg(F.coalesce(F.max("at"), F.lit(0))).first()[0]
         low, high = points[above], points[min(above + 1, POINTS + 1)]
     return low if repetition is None else high
 
@@ -88,7 +90,7 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repetition: float
     )
     exponent = mixing_exponent(totals, entropy, repetition)
 
-    passes = _raised(exponent - 1)
+    passes = _raised(F.lit(exponent - 1))
     least = totals.agg(F.min(passes)).first()[0] or 1.0
     runs = totals.select("_source", F.col("tokens").alias("_size"), (passes / F.lit(least)).alias("_passes"))
     dealt = parts.join(runs, "_source").withColumn(

@@ -142,10 +142,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null text scores like an empty one. A column named ``score`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights, start = shared.value.weights, shared.value.intercept
+        weights, start = shared.value["weights"], shared.value["intercept"]
         for series in texts:
             logits = [start + sum(weights[f] for f in sorted(features(t) & weights.keys())) for t in series]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(logits, float), -30, 30))))
