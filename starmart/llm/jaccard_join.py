@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import mix, slices, sum_over_tasks, word_hashes
 from starmart.llm.storage import stored
 from starmart.operators.components import connected_components
+from starmart.session import broadcast_if_small
 from starmart.sources.tables import read_table
 
 #: Shingles are counted in this many buckets to tell long lists from short ones.
@@ -86,7 +87,7 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 n = len(found)
                 order = np.argsort(lengths.value[_buckets(found)], kind="stable")
                 sizes.append(n)
-                digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
+                digests.append(hashlib.blake2b(found.tobytes(), digest_size=12).digest() if n else None)
                 short.append(found[order[: n + (-percent * n // 100) + 1 if n else 0]].view(np.int64))
                 least.append(n + (-2 * percent * n // (100 + percent)) + 1 if n else 0)
             yield pa.RecordBatch.from_arrays(
@@ -104,7 +105,7 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """The sorted shingle sets of the given nodes, computed from one text of each."""
+    """The sorted shingle sets of ``nodes`` (``node, doc_id, text_key``), computed from one row of each."""
 
     def sets(batches):
         for batch in slices(batches):
@@ -113,12 +114,14 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 [batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"]
             )
 
-    wanted = texts.select("text_key", "text").join(nodes.select("text_key"), "text_key", "left_semi")
-    one_each = wanted.dropDuplicates(["text_key"]).join(nodes.select("text_key", "node"), "text_key")
-    return one_each.select("node", "text").mapInArrow(sets, "node binary, shingles array<long>")
+    chosen = broadcast_if_small(stored(nodes.withColumnRenamed("doc_id", "_id")))
+    same = (texts["text_key"] == chosen["text_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"])
+    return texts.join(chosen, same).select("node", "text").mapInArrow(
+        sets, "node binary, shingles array<long>"
+    ).dropDuplicates(["node"])
 
 
-def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _probe(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Keep the pairs ``(a, b)`` whose overlap, found by binary search, reaches the threshold."""
 
     def probe(batches):
@@ -133,6 +136,9 @@ def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = stored(pairs)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = stored(_whole_sets(texts, nodes.join(wanted, "node", "left_semi"), words))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
@@ -154,23 +160,22 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = docs.select("doc_id", "text", text_key.alias("text_key"))
     rows = stored(_short_lists(texts, words, percent))
-    nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"),
-        F.first("short").alias("short"), F.first("n_least").alias("n_least"),
-    )
-    members = nodes.select("node", "text_key", "n", "n_least", F.posexplode("short").alias("at", "shingle"))
+    full = rows.where("node IS NOT NULL")
+    one_row = full.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("node", "row.*")
+    members = full.groupBy("node").agg(
+        F.first("n_shingles").alias("n"), F.first("n_least").alias("n_least"), F.first("short").alias("short")
+    ).select("node", "n", "n_least", F.posexplode("short").alias("at", "shingle"))
     one_list = Window.partitionBy("shingle")
     lists = stored(
-        members.select("shingle", "node", "text_key", "n", (F.col("at") < F.col("n_least")).alias("least"))
-        .withColumn("pivot", F.min("node").over(one_list))
+        members.select("shingle", "node", "n", (F.col("at") < F.col("n_least")).alias("least"))
+        .withColumn("pivot", F.min(F.struct("node", "n")).over(one_list))
         .withColumn("last", F.max("node").over(one_list))
-        .where("pivot < last")
+        .where("pivot.node < last")
         .drop("last")
     )
-    sets = stored(_whole_sets(texts, lists.select("node", "text_key").distinct(), words))
-
-    to_pivot = lists.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(_probe(to_pivot, sets, percent))
+    alike = F.least("n", "pivot.n") * 100 >= F.greatest("n", "pivot.n") * percent
+    to_pivot = lists.where("node != pivot.node").where(alike).select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+    links = stored(_probe(to_pivot.distinct(), texts, one_row, words, percent))
     classes = connected_components(links)
 
     placed = lists.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -188,7 +193,7 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
     )
-    more = stored(_probe(across, sets, percent))
+    more = stored(_probe(across, texts, one_row, words, percent))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
