@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.schema import PARSED_DECIMAL
 
-# Month/day/year with 1-2 digit month and day and a 4-digit year, nothing else.
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+# Month/day/year with 1-2 digit month and day and a 4-digit year, nothing else (not even a line end).
+DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 # A plain decimal number after trimming: optional sign, digits with an optional
 # point, or a point followed by digits.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"

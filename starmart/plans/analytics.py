@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from starmart.operators import dimensions as D
 from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.functions.parsing import parse_date
+from starmart.operators.components import connected_components
 from starmart.schema import MONEY_SUM
-from starmart.session import ensure_checkpoint_dir
 from starmart.sources import csv_records as C
 from starmart.sources.tables import read_table
 
@@ -120,15 +120,10 @@ def _norm(c: str) -> F.Column:
 def resolve_identities(records: DataFrame) -> DataFrame:
     """Connected components of customer records linked by email or name and postal code.
 
-    ``records`` holds ``customer_id`` plus the nine customer attributes. The
-    records and their link tokens form a bipartite graph; component labels
-    (the smallest record id) spread by alternating min-aggregations over
-    tokens and records until no label changes. Every round is a pair of
-    map-side combined aggregations and is checkpointed to the shared folder,
-    so lineage stays short and lost executors recompute one round only.
+    ``records`` holds ``customer_id`` plus the nine customer attributes. Every
+    record is linked to the smallest record id that shares its email, or its
+    first name, last name and postal code; people are the connected components.
     """
-    spark = records.sparkSession
-    ensure_checkpoint_dir(spark)
     email = _norm("email")
     name_key = F.concat_ws("|", _norm("first_name"), _norm("last_name"), F.col("postal_code"))
     has_name = (
@@ -138,28 +133,15 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     tokens = records.select(
         "customer_id",
         F.explode(F.array(
-            F.when(F.col("email").isNotNull() & (email != ""), F.concat(F.lit("e:"), email)),
-            F.when(has_name, F.concat(F.lit("n:"), name_key)),
+            F.when(F.col("email").isNotNull() & (email != ""), F.array(email)),
+            F.when(has_name, F.array(_norm("first_name"), _norm("last_name"), F.col("postal_code"))),
         )).alias("token"),
     ).where(F.col("token").isNotNull())
-    tokens = tokens.checkpoint()
-    labels = records.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    while True:
-        token_label = tokens.join(labels, "customer_id").groupBy("token").agg(
-            F.min("label").alias("tlabel")
-        )
-        proposed = tokens.join(token_label, "token").groupBy("customer_id").agg(
-            F.min("tlabel").alias("plabel")
-        )
-        updated = labels.join(proposed, "customer_id", "left").select(
-            "customer_id",
-            F.least("label", F.coalesce("plabel", "label")).alias("label"),
-            (F.coalesce("plabel", "label") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    first = tokens.groupBy("token").agg(F.min("customer_id").alias("first_id"))
+    people = connected_components(tokens.join(first, "token"), "customer_id", "first_id")
+    labels = records.select("customer_id").join(
+        people, F.col("customer_id") == F.col("node"), "left"
+    ).select("customer_id", F.coalesce("component", "customer_id").alias("label"))
     keyed = records.join(labels, "customer_id").withColumns({
         "_email": F.when(F.col("email").isNotNull() & (email != ""), email),
         "_name": F.when(has_name, name_key),
@@ -187,7 +169,8 @@ def monthly_store_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Revenue per store and calendar month (facts without store or date drop out)."""
     f = fact.where(F.col("store_id").isNotNull() & F.col("sale_date").isNotNull())
     per_day = f.groupBy("store_id", "sale_date").agg(F.sum("total_price").alias("_rev"))
-    d = dates.select(F.col("date").alias("sale_date"), "year", "month")
+    # A date can be listed twice; its sales still count once.
+    d = dates.select(F.col("date").alias("sale_date"), "year", "month").distinct()
     joined = per_day.join(d, "sale_date")
     return joined.groupBy("store_id", "year", "month").agg(
         F.sum("_rev").cast(MONEY_SUM).alias("revenue")

@@ -18,11 +18,10 @@ from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators.dimensions import CUSTOMER_COLUMNS
 from starmart.operators.facts import fact_sales as build_fact
 from starmart.plans.ingest import source_tag
-from starmart.plans.streams import dedup_records
+from starmart.plans.streams import stream_record_dedup
 from starmart.schema import MONEY, RAW_COLUMNS
 from starmart.session import work_root
 from starmart.sources.tables import TableStore, read_table
-from starmart.streaming.deliveries import DEDUP_SCHEMA, read_batches
 
 BATCH_CUSTOMER = [
     ("customer_first_name", "first_name"), ("customer_last_name", "last_name"),
@@ -68,23 +67,27 @@ def _first_key(dim: DataFrame, id_col: str, natural_key) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str) -> TableStore:
-    return TableStore(spark, f"{work_root(spark)}/incremental/{source_tag(tables_dir)}")
-
-
-def _current(store: TableStore, name: str, seed: DataFrame) -> DataFrame:
-    if not store.exists(name):
-        store.publish(name, seed)
-    return store.read(name)
+    return TableStore(spark, f"{work_root(spark)}/incremental/{source_tag(spark, tables_dir)}")
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge delivered customers into the customer dimension; returns it."""
+    """Merge delivered customers into the customer dimension; returns it.
+
+    Only new customers are written, as a part of their own; the dimension is the
+    exported table together with all parts.
+    """
     store = _store(spark, tables_dir)
-    existing = _current(store, "dim_customer", read_table(spark, tables_dir, "wh_dim_customer"))
-    records = read_batches(spark, dedup_records(spark, tables_dir), DEDUP_SCHEMA)
-    added = merge_customers(existing, records)
-    store.publish("dim_customer", existing.unionByName(added))
-    return store.read("dim_customer")
+    seed = read_table(spark, tables_dir, "wh_dim_customer")
+
+    def dimension() -> DataFrame:
+        parts = store.versions("dim_customer_added")
+        return seed.unionByName(spark.read.schema(seed.schema).parquet(*parts)) if parts else seed
+
+    added = merge_customers(dimension(), stream_record_dedup(spark, tables_dir))
+    version = store.write_version("dim_customer_added", added)
+    if not spark.read.schema(seed.schema).parquet(f"{store.root}/dim_customer_added/{version}").isEmpty():
+        store.commit("dim_customer_added", version)
+    return dimension()
 
 
 def dimension_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,22 +102,20 @@ def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     product, store and supplier dimensions; products are looked up by name,
     price rounded to cents (as published), colour and size, while totals use
     the unrounded price. A sale whose product, store or supplier is not
-    published keeps a NULL key. The fact and the list of appended files are
-    published together as one version, so a stop never leaves one without the
-    other, and files already appended are skipped on the next run. The
-    result is every row appended so far on top of the published fact, so a
-    re-run with no new files returns the same rows.
+    published keeps a NULL key. Each run writes only its new sales, together
+    with the list of their files, as one committed part: a stop never leaves
+    one without the other, files already appended are skipped on the next run,
+    and nothing written before is touched. The result is every row appended so
+    far on top of the published fact.
     """
     store = _store(spark, tables_dir)
     customers = upsert_customers(spark, tables_dir)
-    if store.exists("fact_state"):
-        state = store.current("fact_state")
-        fact = spark.read.parquet(f"{state}/fact")
-        seen = spark.read.parquet(f"{state}/files")
-    else:
-        fact = read_table(spark, tables_dir, "wh_fact_sales")
-        seen = spark.createDataFrame([], "file_name string")
-    records = read_batches(spark, dedup_records(spark, tables_dir), DEDUP_SCHEMA)
+    fact = read_table(spark, tables_dir, "wh_fact_sales")
+    seen = spark.createDataFrame([], "file_name string")
+    if parts := store.versions("fact_added"):
+        fact = fact.unionByName(spark.read.schema(fact.schema).parquet(*(f"{p}/fact" for p in parts)))
+        seen = spark.read.schema(seen.schema).parquet(*(f"{p}/files" for p in parts))
+    records = stream_record_dedup(spark, tables_dir)
     fresh = records.join(seen, "file_name", "left_anti")
     clean = cleanse(fresh.select(*RAW_COLUMNS)).withColumn(
         "_price_cents", F.col("product_price_clean").try_cast(MONEY)
@@ -130,10 +131,10 @@ def fact_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
                        product_lookup_price="_price_cents")
     offset = _max_id(fact, "sale_id")
     appended = built.withColumn("sale_id", F.col("sale_id") + F.lit(offset))
-    store.publish_parts("fact_state", {
-        "fact": fact.unionByName(appended),
-        "files": seen.unionByName(fresh.select("file_name").distinct()),
-    })
-    state = store.current("fact_state")
-    published_max = _max_id(read_table(spark, tables_dir, "wh_fact_sales"), "sale_id")
-    return spark.read.parquet(f"{state}/fact").where(F.col("sale_id") > F.lit(published_max))
+    new_files = fresh.select("file_name").distinct()
+    if not new_files.isEmpty():
+        store.publish_parts("fact_added", {"fact": appended.select(fact.columns), "files": new_files})
+    parts = store.versions("fact_added")
+    if not parts:
+        return fact.limit(0)
+    return spark.read.schema(fact.schema).parquet(*(f"{p}/fact" for p in parts))

@@ -18,7 +18,7 @@ from starmart.schema import RAW_COLUMNS, RAW_SCHEMA
 from starmart.session import work_root
 from starmart.sources import csv_records as C
 from starmart.sources.csv_files import CORRUPT, loaded_rows, rejected_rows, stage_delivered_csv
-from starmart.sources.tables import list_names, path_exists, read_table
+from starmart.sources.tables import hadoop_fs, list_names, path_exists, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,12 +198,21 @@ def raw_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(*parts)
 
 
-def source_tag(tables_dir: str) -> str:
-    """A short stable name for an input folder, to keep outputs of inputs apart."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def source_tag(spark: SparkSession, tables_dir: str) -> str:
+    """A short name for the present content of an input folder, to keep outputs of inputs apart.
+
+    It changes when a file is added, removed or replaced, so saved results of
+    earlier content are never returned for new content.
+    """
+    fs, root = hadoop_fs(spark, tables_dir)
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join([tables_dir.rstrip("/"), *sorted(found)]).encode("utf-8")).hexdigest()[:16]
 
 
 def csv_bootstrap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivered file into the raw table; per-file record counts."""
-    target = f"{work_root(spark)}/raw_sales/v3/{source_tag(tables_dir)}"
+    target = f"{work_root(spark)}/raw_sales/v3/{source_tag(spark, tables_dir)}"
     return load_deliveries(_records(spark, tables_dir), target)

@@ -39,10 +39,6 @@ def _stage(store: TableStore, name: str, df: DataFrame, run: str) -> DataFrame:
     return store.spark.read.schema(df.schema).parquet(f"{store.root}/{name}/v-{run}")
 
 
-def _commit(store: TableStore, name: str, run: str, schema) -> None:
-    store.commit(name, f"v-{run}", schema)
-
-
 def validate_warehouse(tables: dict[str, DataFrame]) -> None:
     """Check primary and foreign keys of built tables; raise if any fails."""
     pk = C.primary_key_violations(
@@ -77,16 +73,17 @@ def _row_counts(tables: dict[str, DataFrame], names, label: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, raw: DataFrame, target: str,
-               stop_after: int | None = None, parallel_writes: int = 4) -> DataFrame:
+               publish: bool = True, parallel_writes: int = 4) -> DataFrame:
     """Build, validate and publish the ten warehouse tables under ``target``.
 
     Dimensions are written first; the fact is then built against the written
     dimensions, so its keys are the published keys and no dimension is
     computed twice. Tables of one level are written concurrently (up to
     ``parallel_writes`` jobs), which keeps a large cluster busy while small
-    dimensions finish. ``stop_after`` ends the run after publishing that many
-    tables (the first ones in publication order). Returns (table_name, rows)
-    of the published tables.
+    dimensions finish. All ten tables are published by one commit after the key
+    checks, so the published fact always matches the published dimensions;
+    without ``publish`` the run ends before it. Returns (table_name, rows) of
+    the tables written.
     """
     store = TableStore(spark, target)
     run = uuid.uuid4().hex
@@ -121,19 +118,14 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
     )
     staged["fact_sales"] = _stage(store, "fact_sales", fact, run)
     validate_warehouse(staged)
-    committed = WAREHOUSE_TABLES if stop_after is None else WAREHOUSE_TABLES[:stop_after]
-    for name in committed:
-        _commit(store, name, run, staged[name].schema)
-    published = {n: staged[n] for n in committed}
-    for n in WAREHOUSE_TABLES:
-        if n not in published and store.exists(n):
-            published[n] = store.read(n)
-    return _row_counts(published, [n for n in WAREHOUSE_TABLES if n in published], "table_name")
+    if publish:
+        store.commit_set({name: (f"v-{run}", staged[name].schema) for name in WAREHOUSE_TABLES})
+    return _row_counts(staged, WAREHOUSE_TABLES, "table_name")
 
 
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the warehouse from the raw table; rows per table."""
-    target = f"{work_root(spark)}/warehouse/{source_tag(tables_dir)}"
+    target = f"{work_root(spark)}/warehouse/{source_tag(spark, tables_dir)}"
     return build_star(spark, read_table(spark, tables_dir, "mock_data_raw"), target)
 
 
@@ -173,13 +165,13 @@ def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str,
 
 def reports_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the six marts from the published warehouse."""
-    target = f"{work_root(spark)}/reports/{source_tag(tables_dir)}"
+    target = f"{work_root(spark)}/reports/{source_tag(spark, tables_dir)}"
     return reports_from(spark, read_warehouse(spark, tables_dir), target)
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV files to raw table, warehouse and marts; rows and revenue per mart."""
-    root = f"{work_root(spark)}/refresh/{source_tag(tables_dir)}"
+    root = f"{work_root(spark)}/refresh/{source_tag(spark, tables_dir)}"
     load_deliveries(read_table(spark, tables_dir, "sales_csv"), f"{root}/raw_sales")
     raw = raw_table(spark, f"{root}/raw_sales")
     build_star(spark, raw, f"{root}/warehouse")
@@ -217,7 +209,7 @@ def mart_coverage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
         p = partials(keys)
         for key, parent in zip(keys, parents):
             p = p.join(parent.select(key), key)
-        return p.agg(F.sum("_sales").cast("bigint").alias("joined_rows"))
+        return p.agg(F.coalesce(F.sum("_sales"), F.lit(0)).cast("bigint").alias("joined_rows"))
 
     specs = {
         "mart_product": (["product_id"], [w["dim_product"]]),
@@ -253,7 +245,7 @@ def mart_coverage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 def fact_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the fact partitioned by sale year; rows and revenue per partition."""
-    store = TableStore(spark, f"{work_root(spark)}/partitioned/{source_tag(tables_dir)}")
+    store = TableStore(spark, f"{work_root(spark)}/partitioned/{source_tag(spark, tables_dir)}")
     fact = read_table(spark, tables_dir, "wh_fact_sales")
     store.publish("fact_sales", fact.withColumn("sale_year", F.year("sale_date")),
                   partition_by=["sale_year"])

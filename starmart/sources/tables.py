@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it names it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -33,13 +34,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return fs.exists(p)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file; an existing file is left untouched (error)."""
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -49,7 +50,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
@@ -57,7 +58,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small text file."""
-    fs, p = _hadoop_fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
@@ -72,6 +73,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+#: Folder of the markers that publish several tables together.
+SETS = "_sets"
+
+
 class TableStore:
     """Versioned Parquet tables under one folder.
 
@@ -86,29 +91,42 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self, name: str) -> str | None:
-        markers = [m for m in list_names(self.spark, f"{self.root}/{name}") if m.startswith("_commit-")]
-        return markers[-1] if markers else None
+    def _markers(self, name: str) -> list[str]:
+        return [m for m in list_names(self.spark, f"{self.root}/{name}") if m.startswith("_commit-")]
+
+    def _published(self, name: str) -> tuple[str, str] | None:
+        """Version and schema text of ``name`` in its newest commit, alone or in a set."""
+        own, sets = self._markers(name)[-1:], self._markers(SETS)[::-1]
+        for marker in sets:
+            if own and own[0] > marker:
+                break
+            tables = json.loads(read_text(self.spark, f"{self.root}/{SETS}/{marker}"))
+            if name in tables:
+                return tuple(tables[name])
+        if not own:
+            return None
+        version, _, schema = read_text(self.spark, f"{self.root}/{name}/{own[0]}").partition("\n")
+        return version, schema
 
     def current(self, name: str) -> str | None:
-        marker = self._marker(name)
-        if marker is None:
-            return None
-        return f"{self.root}/{name}/{marker.split('-', 2)[2]}"
+        found = self._published(name)
+        return f"{self.root}/{name}/{found[0]}" if found else None
+
+    def versions(self, name: str) -> list[str]:
+        """Folders of all versions of ``name`` committed on their own, oldest first."""
+        return [f"{self.root}/{name}/{m.split('-', 2)[2]}" for m in self._markers(name)]
 
     def exists(self, name: str) -> bool:
-        return self._marker(name) is not None
+        return self._published(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        marker = self._marker(name)
-        if marker is None:
+        found = self._published(name)
+        if found is None:
             raise FileNotFoundError(f"table {name} has not been published under {self.root}")
-        version = marker.split("-", 2)[2]
-        body = read_text(self.spark, f"{self.root}/{name}/{marker}").split("\n", 1)
         reader = self.spark.read
-        if len(body) == 2 and body[1]:
-            reader = reader.schema(T.StructType.fromJson(json.loads(body[1])))
-        return reader.parquet(f"{self.root}/{name}/{version}")
+        if found[1]:
+            reader = reader.schema(T.StructType.fromJson(json.loads(found[1])))
+        return reader.parquet(f"{self.root}/{name}/{found[0]}")
 
     def write_version(self, name: str, df: DataFrame, version: str | None = None,
                       partition_by: list[str] | None = None) -> str:
@@ -126,6 +144,11 @@ class TableStore:
         body = version if schema is None else f"{version}\n{schema.json()}"
         write_text(self.spark, f"{self.root}/{name}/_commit-{stamp}-{version}", body)
 
+    def commit_set(self, tables: dict[str, tuple[str, T.StructType]]) -> None:
+        """Publish one version of each table at once: readers see all of them or none."""
+        body = json.dumps({name: [version, schema.json()] for name, (version, schema) in tables.items()})
+        write_text(self.spark, f"{self.root}/{SETS}/_commit-{time.time_ns():020d}-{uuid.uuid4().hex}", body)
+
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new full content of table ``name``; returns its path."""
         version = self.write_version(name, df, partition_by=partition_by)

@@ -144,3 +144,26 @@ def test_forecast_and_segments_cover_inputs(spark):
     seg = A.customer_segments(spark, d)
     assert seg.count() == seg.select("customer_id").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_people_need_equal_names_not_equal_joined_text(spark):
+    # Made-up customers whose joined names are the same text.
+    rows = [(1, "a|b", "c"), (2, "a", "b|c"), (3, "A", "B|C")]
+    records = spark.createDataFrame(rows, "customer_id long, first_name string, last_name string").selectExpr(
+        "*", "1 age", "cast(null as string) email", "'x' country", "'1' postal_code", "'cat' pet_type",
+        "'p' pet_name", "'b' pet_breed")
+    sizes = sorted(r.person_size for r in A.resolve_identities(records).collect())
+    assert sizes == [1, 2, 2]
+
+
+def test_repeated_dates_count_sales_once(spark):
+    fact = spark.sql("select 1L store_id, date'2024-01-02' sale_date, cast(5 as decimal(10,2)) total_price")
+    dates = spark.sql("select date'2024-01-02' date, 1 month, 2024 year union all select date'2024-01-02', 1, 2024")
+    assert [r.revenue for r in A.monthly_store_revenue(fact, dates).collect()] == [5]
+
+
+def test_dates_with_line_ends_are_null(spark):
+    from starmart.functions.parsing import parse_date
+
+    texts = spark.createDataFrame([("1/5/2021",), ("1/5/2021\n",), ("1/5/2021\r",), ("1/5/2021\r\n",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_date("t")).collect()] == [False, True, True, True]

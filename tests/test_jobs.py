@@ -1,11 +1,12 @@
 """Batch jobs: validated publishing, restart, and the streaming stages."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import ingest, streams
-from starmart.plans.jobs import IntegrityError, build_star, validate_warehouse
-from starmart.plans.warehouse import build_warehouse
+from starmart.plans import ingest, jobs, streams
+from starmart.plans.jobs import IntegrityError, build_star
 from starmart.schema import RAW_COLUMNS, WAREHOUSE_TABLES
 from starmart.session import work_root
 from starmart.sources.tables import TableStore
@@ -23,8 +24,8 @@ def test_restart_ends_like_one_run(spark):
     once = f"{root}/test-once"
     twice = f"{root}/test-twice"
     build_star(spark, raw, once)
-    partial = build_star(spark, raw, twice, stop_after=3)
-    assert partial.count() == 3
+    build_star(spark, raw, twice, publish=False)
+    assert not TableStore(spark, twice).exists("fact_sales")
     counts = {r.table_name: r.rows for r in build_star(spark, raw, twice).collect()}
     assert set(counts) == set(WAREHOUSE_TABLES)
     a, b = TableStore(spark, once), TableStore(spark, twice)
@@ -32,15 +33,75 @@ def test_restart_ends_like_one_run(spark):
         assert table_rows(a, name) == table_rows(b, name), name
 
 
-def test_failed_check_publishes_nothing(spark):
+def test_failed_check_publishes_nothing(spark, monkeypatch):
     raw = spark.read.parquet(f"{sample('sf0.001')}/mock_data_raw.parquet")
-    w = build_warehouse(raw)
-    tables = {n: w[n] for n in WAREHOUSE_TABLES}
-    # A fact row pointing at a customer that does not exist, planted for the test.
-    bad = tables["fact_sales"].limit(1).withColumn("customer_id", F.lit(-5).cast("bigint"))
-    tables["fact_sales"] = tables["fact_sales"].unionByName(bad)
+    build = jobs.build_fact
+
+    def broken(*args):
+        # The fact points at customers that do not exist, as made up for the test.
+        return build(*args).withColumn("customer_id", F.lit(-5).cast("bigint"))
+
+    monkeypatch.setattr(jobs, "build_fact", broken)
+    target = f"{work_root(spark)}/test-broken"
     with pytest.raises(IntegrityError):
-        validate_warehouse(tables)
+        build_star(spark, raw, target)
+    assert not any(TableStore(spark, target).exists(name) for name in WAREHOUSE_TABLES)
+
+
+def test_stop_on_changed_input_keeps_fact_and_customers_together(spark):
+    raw = spark.read.parquet(f"{sample('sf0.001')}/mock_data_raw.parquet")
+    target = f"{work_root(spark)}/test-changed"
+    store = TableStore(spark, target)
+
+    def buyers():
+        fact, customers = store.read("fact_sales"), store.read("dim_customer")
+        return sorted(fact.join(customers, "customer_id").select("sale_id", "last_name", "email").collect(), key=str)
+
+    build_star(spark, raw.limit(200), target)
+    before = buyers()
+    build_star(spark, raw, target, publish=False)
+    assert buyers() == before
+    build_star(spark, raw, target)
+    assert len(buyers()) > len(before)
+
+
+def deliver(spark, folder, rows):
+    """Add a part file of made-up delivered records to the ``sales_csv`` table in ``folder``."""
+    frame = spark.createDataFrame(rows, streams.S.RECORD_SCHEMA).coalesce(1)
+    frame.write.mode("append").parquet(f"{folder}/sales_csv.parquet")
+
+
+def test_streams_count_each_file_once_however_it_arrives(spark):
+    given = spark.read.parquet(f"{sample('sf0.001')}/sales_csv.parquet").orderBy("file_name", "record_no").collect()
+    name = given[0].file_name
+    one = [r for r in given if r.file_name == name]
+    later = [(name.replace(".csv", " (1).csv"), r.arrived_at + timedelta(hours=5), r.record_no, r.record) for r in one]
+    target = f"{work_root(spark)}/test-order"
+    folder = f"{target}/in"
+    # The later copy comes first, and the first delivery is split over two batches.
+    for part in (later, one[: len(one) // 2], one[len(one) // 2 :]):
+        deliver(spark, folder, part)
+        stream = streams.S.record_stream(spark, f"{folder}/sales_csv.parquet")
+        streams.S.run(streams.S.start_dedup(stream, f"{target}/dedup", f"{target}/cp"))
+    expected = ingest.C.ingest_records(spark.createDataFrame(one, streams.S.RECORD_SCHEMA))
+    got = streams.S.read_dedup(spark, f"{target}/dedup").drop("arrived_at")
+    assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+    # The table is a folder of part files here, and every query reads all of it.
+    assert streams.stream_record_dedup(spark, folder).count() == expected.count()
+    sales = streams.stream_monthly_revenue(spark, folder)
+    dated = streams.S.typed_sales(expected).where("_day IS NOT NULL").count()
+    assert sum(r.sales for r in sales.collect()) == dated
+
+
+def test_results_follow_a_replaced_input(spark):
+    given = spark.read.parquet(f"{sample('sf0.001')}/sales_csv.parquet")
+    folder = f"{work_root(spark)}/test-replaced"
+    given.where("record_no < 3").write.parquet(f"{folder}/sales_csv.parquet")
+    few = ingest.csv_bootstrap_load(spark, folder).agg(F.sum("records")).first()[0]
+    given.write.mode("overwrite").parquet(f"{folder}/sales_csv.parquet")
+    spark.catalog.refreshByPath(folder)
+    assert ingest.csv_bootstrap_load(spark, folder).agg(F.sum("records")).first()[0] > few
+    assert streams.stream_csv_ingest(spark, folder).count() == ingest.csv_ingest(spark, folder).count()
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

@@ -62,7 +62,7 @@ def test_year_filter_prunes_partitions(spark):
 
     d = sample("sf0.01")
     fact_partitioned_write(spark, d).collect()
-    root = f"{work_root(spark)}/partitioned/{source_tag(d)}"
+    root = f"{work_root(spark)}/partitioned/{source_tag(spark, d)}"
     df = read_fact_years(spark, root, [2022])
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(sale_year" in text
