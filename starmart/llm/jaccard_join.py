@@ -167,14 +167,19 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).select("node", "n", "n_least", F.posexplode("short").alias("at", "shingle"))
     one_list = Window.partitionBy("shingle")
     lists = stored(
-        members.select("shingle", "node", "n", (F.col("at") < F.col("n_least")).alias("least"))
-        .withColumn("pivot", F.min(F.struct("node", "n")).over(one_list))
+        members.select("shingle", "node", "n", "at", (F.col("at") < F.col("n_least")).alias("least"))
+        .withColumn("first", F.min("node").over(one_list))
         .withColumn("last", F.max("node").over(one_list))
-        .where("pivot.node < last")
-        .drop("last")
+        .where("first < last")
+        .drop("first", "last")
     )
+    # The text that most near copies stem from shares most of its short lists, so it is the best pivot.
+    shared = lists.groupBy("node").agg(F.count(F.lit(1)).alias("lists"))
+    central = lists.join(shared, "node").withColumn("pivot", F.max(F.struct("lists", "node", "n")).over(one_list))
     alike = F.least("n", "pivot.n") * 100 >= F.greatest("n", "pivot.n") * percent
-    to_pivot = lists.where("node != pivot.node").where(alike).select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+    to_pivot = central.where("node != pivot.node").where(alike).select(
+        F.col("node").alias("a"), F.col("pivot.node").alias("b")
+    )
     links = stored(_probe(to_pivot.distinct(), texts, one_row, words, percent))
     classes = connected_components(links)
 
@@ -183,13 +188,16 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         placed.withColumn("low", F.min("component").over(one_list))
         .withColumn("high", F.max("component").over(one_list))
         .where("low < high")
-        .select("shingle", "node", "n", "least", "component")
+        .select("shingle", "node", "n", "at", "least", "component")
     )
+    # Up to their first common shingle two texts share nothing, so what is left of both must reach T.
+    left = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     x, y = unsettled.where("least").alias("x"), unsettled.alias("y")
     across = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .where("x.component != y.component AND x.n <= y.n")
         .where(F.col("x.n") * 100 >= F.col("y.n") * percent)
+        .where(left * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
     )
