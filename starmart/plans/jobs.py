@@ -146,7 +146,7 @@ def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str,
         futures = {n: pool.submit(_stage, store, n, marts[n], run) for n in MART_TABLES}
         written = {n: f.result() for n, f in futures.items()}
     for name in MART_TABLES:
-        _commit(store, name, run, written[name].schema)
+        store.commit(name, f"v-{run}", written[name].schema)
         marts[name] = written[name]
     for df in dims.values():
         df.unpersist()
