@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import letter_grams, slices, sum_over_tasks
+from starmart.llm.storage import stored
+from starmart.session import broadcast_if_small
 from starmart.sources.tables import read_table
 
 FEATURES = 4096
@@ -59,14 +61,16 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample: int = 1000) ->
     """Learn centroids from the columns ``text`` and ``lang``.
 
     Feature weights come from all rows. Centroids are fitted, one task per
-    language, on at most ``sample`` rows of each language, taken evenly by a
-    hash of the text. Rows with a null language or no text are left out.
+    language, on at most ``sample`` distinct texts of each language, taken evenly
+    by a hash of the text. Rows with a null language or no text are left out.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     weights = _weights(labelled)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    drawn = labelled.join(sizes, "lang").withColumn("draw", draw).where(F.col("draw") < 2 * sample / F.col("n"))
+    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    # Only the drawn texts are shuffled, each once however often it is repeated.
+    drawn = labelled.join(broadcast_if_small(sizes), "lang").withColumn("draw", draw)
+    drawn = drawn.where(F.col("draw") < 2 * sample / F.col("n")).select("lang", "text", "draw").distinct()
     first = Window.partitionBy("lang").orderBy("draw", "text")
     drawn = drawn.withColumn("at", F.row_number().over(first)).where(F.col("at") <= sample)
 
