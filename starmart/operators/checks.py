@@ -96,3 +96,26 @@ def width_violations(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
         for c in cols
     ])).alias("v"))
     return stacked.select("v.column_name", "v.width", "v.violations")
+
+
+def rule_report(tables: Mapping[str, DataFrame], unique: Mapping[str, Sequence[str]],
+                widths: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """(table_name, rule, columns, violations) for every unique-key and width rule.
+
+    A unique key is violated by each row that shares it with another row and has
+    no NULL in it; a width by each longer value. Rules that hold are reported with 0.
+    """
+    parts = []
+    for name, cols in unique.items():
+        counted = tables[name].dropna(subset=list(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+        shared = counted.agg(F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).alias("violations"))
+        parts.append(shared.select(
+            F.lit(name).alias("table_name"), F.lit("unique").alias("rule"),
+            F.array(*[F.lit(c) for c in cols]).alias("columns"), "violations",
+        ))
+    for name, limits in widths.items():
+        parts.append(width_violations(tables[name], limits).select(
+            F.lit(name).alias("table_name"), F.lit("width").alias("rule"),
+            F.array("column_name").alias("columns"), "violations",
+        ))
+    return _union_all(parts)

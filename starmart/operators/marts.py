@@ -95,6 +95,14 @@ class FactPartials:
         return out
 
 
+def merge_partials(published: DataFrame, added: DataFrame) -> DataFrame:
+    """The table of :class:`FactPartials` for two disjoint sets of sales together."""
+    both = published.unionByName(added).groupBy(*_SET_COLUMNS, "_set").agg(
+        *[F.sum(c).cast(published.schema[c].dataType).alias(c) for c in ("_revenue", "_units", "_sales", "_priced")]
+    )
+    return both.select(published.columns)
+
+
 def _partials(fact, keys) -> DataFrame:
     """Per-key partials from a fact frame or a precomputed :class:`FactPartials`."""
     if isinstance(fact, FactPartials):

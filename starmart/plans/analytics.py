@@ -8,7 +8,7 @@ quantiles), which combine map-side and keep a fixed-size state per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import dimensions as D
@@ -273,3 +273,36 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataF
     fact = read_table(spark, tables_dir, "wh_fact_sales")
     customers = read_table(spark, tables_dir, "wh_dim_customer")
     return segment_customers(customer_features(fact, customers), k)
+
+
+def customer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in each later month, and for how much."""
+    sales = _fact(spark, tables_dir).where("customer_id IS NOT NULL AND sale_date IS NOT NULL")
+    # One row per customer and month, so a customer's window holds few rows.
+    monthly = sales.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("total_price").alias("spent")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = monthly.withColumn("cohort_month", first).groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("spent").cast(MONEY_SUM).alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "customers", "revenue")
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that a customer bought on one day, with the baskets of both and of each."""
+    basket = ["customer_id", "sale_date"]
+    bought = _fact(spark, tables_dir).select(*basket, "product_id").dropna().distinct()
+    counts = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        bought.withColumnRenamed("product_id", "product_a")
+        .join(bought.withColumnRenamed("product_id", "product_b"), basket)
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    return (
+        pairs.join(counts.select(F.col("product_id").alias("product_a"), F.col("n").alias("baskets_a")), "product_a")
+        .join(counts.select(F.col("product_id").alias("product_b"), F.col("n").alias("baskets_b")), "product_b")
+        .select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
+    )

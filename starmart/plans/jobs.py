@@ -23,7 +23,9 @@ from starmart.operators import marts as M
 from starmart.operators.facts import fact_sales as build_fact
 from starmart.plans.ingest import load_deliveries, raw_table, source_tag
 from starmart.plans.reports import WAREHOUSE_INPUTS, read_warehouse
-from starmart.schema import FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, WAREHOUSE_TABLES
+from starmart.schema import (
+    BUILD_UNIQUE_KEYS, BUILD_WIDTHS, FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, WAREHOUSE_TABLES,
+)
 from starmart.session import work_root
 from starmart.sources.tables import TableStore, read_table
 
@@ -32,7 +34,7 @@ class IntegrityError(RuntimeError):
     """Raised when built tables break a key rule; nothing is published."""
 
 
-def _stage(store: TableStore, name: str, df: DataFrame, run: str) -> DataFrame:
+def stage_version(store: TableStore, name: str, df: DataFrame, run: str) -> DataFrame:
     """Write ``df`` as an unpublished version of ``name`` and read it back."""
     store.write_version(name, df, version=f"v-{run}")
     # The schema is known, so reading back needs no footer scan.
@@ -82,8 +84,9 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
     ``parallel_writes`` jobs), which keeps a large cluster busy while small
     dimensions finish. All ten tables are published by one commit after the key
     checks, so the published fact always matches the published dimensions;
-    without ``publish`` the run ends before it. Returns (table_name, rows) of
-    the tables written.
+    without ``publish`` the run ends before it. Broken unique keys and text widths
+    do not stop the build; they are counted in the table ``rule_report``, which is
+    published with the others. Returns (table_name, rows) of the warehouse tables written.
     """
     store = TableStore(spark, target)
     run = uuid.uuid4().hex
@@ -92,7 +95,7 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
     def stage_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables concurrently; each write is its own Spark job."""
         with ThreadPoolExecutor(max_workers=max(1, min(len(frames), parallel_writes))) as pool:
-            futures = {n: pool.submit(_stage, store, n, df, run) for n, df in frames.items()}
+            futures = {n: pool.submit(stage_version, store, n, df, run) for n, df in frames.items()}
             return {n: f.result() for n, f in futures.items()}
 
     # Parents first, then the dimensions that refer to them, then the fact,
@@ -116,10 +119,12 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
         clean, staged["dim_customer"], staged["dim_seller"], staged["_product_keys"],
         staged["dim_store"], staged["dim_supplier"],
     )
-    staged["fact_sales"] = _stage(store, "fact_sales", fact, run)
+    staged["fact_sales"] = stage_version(store, "fact_sales", fact, run)
     validate_warehouse(staged)
     if publish:
-        store.commit_set({name: (f"v-{run}", staged[name].schema) for name in WAREHOUSE_TABLES})
+        rules = C.rule_report(staged, BUILD_UNIQUE_KEYS, BUILD_WIDTHS)
+        staged["rule_report"] = stage_version(store, "rule_report", rules, run)
+        store.commit_set({name: (f"v-{run}", staged[name].schema) for name in [*WAREHOUSE_TABLES, "rule_report"]})
     return _row_counts(staged, WAREHOUSE_TABLES, "table_name")
 
 
@@ -129,8 +134,27 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_star(spark, read_table(spark, tables_dir, "mock_data_raw"), target)
 
 
-def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str,
-                 parallel_writes: int = 3) -> DataFrame:
+def warehouse_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and publish the warehouse; rows that break each of its unique-key and width rules."""
+    target = f"{work_root(spark)}/warehouse/{source_tag(spark, tables_dir)}"
+    build_star(spark, read_table(spark, tables_dir, "mock_data_raw"), target)
+    return TableStore(spark, target).read("rule_report")
+
+
+def write_marts(store: TableStore, partials: DataFrame, dimensions: dict[str, DataFrame], run: str,
+                parallel_writes: int = 3) -> dict[str, DataFrame]:
+    """Build the six marts from written fact partials and write them as unpublished versions."""
+    dims = {n: df.persist() for n, df in dimensions.items()}
+    marts = M.build_marts({**dims, "fact_sales": M.FactPartials(partials)})
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        futures = {n: pool.submit(stage_version, store, n, marts[n], run) for n in MART_TABLES}
+        written = {n: f.result() for n, f in futures.items()}
+    for df in dims.values():
+        df.unpersist()
+    return written
+
+
+def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Build the six marts from a warehouse, publish them; rows and revenue per mart.
 
     The fact is scanned once: one grouping-sets aggregate yields the partial
@@ -138,18 +162,10 @@ def reports_from(spark: SparkSession, tables: dict[str, DataFrame], target: str,
     """
     store = TableStore(spark, target)
     run = uuid.uuid4().hex
-    partials = M.FactPartials.of_fact(tables["fact_sales"])
-    partials = M.FactPartials(_stage(store, "_fact_partials", partials.table, run))
-    dims = {n: df.persist() for n, df in tables.items() if n != "fact_sales"}
-    marts = M.build_marts({**dims, "fact_sales": partials})
-    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
-        futures = {n: pool.submit(_stage, store, n, marts[n], run) for n in MART_TABLES}
-        written = {n: f.result() for n, f in futures.items()}
-    for name in MART_TABLES:
-        store.commit(name, f"v-{run}", written[name].schema)
-        marts[name] = written[name]
-    for df in dims.values():
-        df.unpersist()
+    partials = M.FactPartials.of_fact(tables["fact_sales"]).table
+    partials = stage_version(store, "_fact_partials", partials, run)
+    marts = write_marts(store, partials, {n: df for n, df in tables.items() if n != "fact_sales"}, run)
+    store.commit_set({name: (f"v-{run}", marts[name].schema) for name in MART_TABLES})
     parts = [
         marts[n].agg(
             F.count(F.lit(1)).alias("rows"),

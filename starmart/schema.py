@@ -94,6 +94,19 @@ UNIQUE_KEYS = {
     "dim_product": ["product_name", "product_price", "product_color", "product_size"],
 }
 
+# Further rules that hold for the build's output but not for the exported warehouse.
+BUILD_UNIQUE_KEYS = UNIQUE_KEYS | {
+    "dim_brand": ["brand_name"],
+    "dim_product_category": ["category_name"],
+}
+BUILD_WIDTHS = WAREHOUSE_WIDTHS | {
+    "dim_seller": {
+        "first_name": 50, "last_name": 50, "country": 50, "email": 100, "postal_code": 20,
+    },
+    "dim_brand": {"brand_name": 100},
+    "dim_product_category": {"category_name": 50},
+}
+
 # (child table, child column, parent table, parent column)
 FOREIGN_KEYS = [
     ("fact_sales", "customer_id", "dim_customer", "customer_id"),
