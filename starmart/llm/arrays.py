@@ -7,11 +7,12 @@ bytes, so a task's memory depends on its longest text, not on its row count.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +21,18 @@ _POWERS: dict[str, np.ndarray] = {}
 _LETTERS: list[np.ndarray] = []
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand at most ``rows`` rows at once to Python in jobs run inside the block, for wide rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:

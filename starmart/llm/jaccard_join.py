@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import mix, slices, sum_over_tasks, word_hashes
+from starmart.llm.arrays import mix, slices, small_batches, sum_over_tasks, word_hashes
 from starmart.llm.storage import stored
 from starmart.operators.components import connected_components
 from starmart.session import broadcast_if_small
@@ -157,6 +157,12 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     a class of its own and has a null ``class_key``. Rows that repeat a ``doc_id``
     count by their text. Other columns are ignored.
     """
+    # Rows hold whole shingle sets. All steps in Python are run and stored before this returns.
+    with small_batches(docs.sparkSession):
+        return _classes(docs, words, percent)
+
+
+def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = docs.select("doc_id", "text", text_key.alias("text_key"))
     rows = stored(_short_lists(texts, words, percent))
