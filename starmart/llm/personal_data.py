@@ -1,24 +1,30 @@
 """Personal data, and the terms that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by their form.
-Terms near them can reveal them as well: how strongly is estimated from how often
-term and entity occur together in the whole corpus. A term's disclosure is the
-share of the entity's information content, -log2 P(entity), that is known once the
-term is: 1 if the term is only ever seen with that entity. Above one threshold the
-term is generalised to its kind, above a higher one it is removed.
+Other terms of a text can reveal them as well: how strongly is estimated from how
+many texts of the whole corpus hold the term, the entity, and both. A term's
+disclosure is the share of the entity's information content, -log2 P(entity), that
+is known once the term is. It nears 1 as more texts show the term only with that
+entity. Above one threshold the term is generalised to its kind, above a higher one
+it is removed, in every text that holds it.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import slices, sum_over_tasks
 from starmart.llm.spans import SPAN, count_kind, digest, joined
 from starmart.llm.storage import stored
+from starmart.session import broadcast_if_small
 from starmart.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,6 +35,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"\w{3,}")
+#: Different terms that a task counts before it hands the counts on.
+COUNTED = 200_000
 
 Span = tuple[str, int, int]
 
@@ -69,67 +77,150 @@ def scan(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def context(text: str, spans: list[Span], reach: int = 60) -> list[tuple[str, str, int, int]]:
-    """Whole words within ``reach`` characters of each span: entity, term, start, end of the term."""
-    found = []
+def without(text: str, spans: list[Span]) -> str:
+    """``text`` with blanks in place of its ``spans``, which are ordered by start."""
+    parts, at = [], 0
     for _, start, end in spans:
-        entity = text[start:end].lower()
-        low, high = max(0, start - reach), min(len(text), end + reach)
-        for m in WORD.finditer(text, low, high):
-            a, b = m.span()
-            cut = (a == low > 0 and text[a - 1].isalnum()) or (b == high < len(text) and text[b].isalnum())
-            if not cut and all(b <= s or a >= e for _, s, e in spans):
-                found.append((entity, m[0].lower(), a, b))
-    return found
+        if end > at:
+            parts += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
+def terms_of(text: str, spans: list[Span]) -> set[str]:
+    """Different words outside ``spans``, in lower case."""
+    return set(map(str.lower, WORD.findall(without(text, spans))))
+
+
+def _term_counts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """How many distinct texts hold each term: ``term, term_n``. Each of n copies counts as 1 / n."""
+
+    def count(batches):
+        counts: dict[str, float] = {}
+        for batch in slices(batches):
+            for text, n in zip(batch.column("text").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                for term in terms_of(text, scan(text)):
+                    counts[term] = counts.get(term, 0.0) + 1 / (n or 1)
+            if len(counts) >= COUNTED:
+                yield pa.RecordBatch.from_pydict({"term": list(counts), "part": list(counts.values())})
+                counts = {}
+        if counts:
+            yield pa.RecordBatch.from_pydict({"term": list(counts), "part": list(counts.values())})
+
+    parts = texts.join(broadcast_if_small(copies), "_key", "left").select("text", "n")
+    parts = parts.mapInArrow(count, "term string, part double")
+    return parts.groupBy("term").agg(F.round(F.sum("part")).alias("term_n"))
+
+
+def _with_entities(texts: DataFrame) -> DataFrame:
+    """Distinct texts that hold personal data: ``_key, personal, entities, terms``."""
+
+    def find(batches):
+        for batch in slices(batches):
+            rows = []
+            for key, text in zip(batch.column("_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                if spans := scan(text):
+                    personal = [dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans]
+                    entities = sorted({text[a:b].lower() for _, a, b in spans})
+                    rows.append((key, personal, entities, sorted(terms_of(text, spans))))
+            if rows:
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    kinds = [pa.binary(), pa.list_(span), pa.list_(pa.string()), pa.list_(pa.string())]
+    names = ["_key", "personal", "entities", "terms"]
+    found = texts.mapInArrow(
+        find, f"_key binary, personal array<{SPAN}>, entities array<string>, terms array<string>"
+    )
+    return found.dropDuplicates(["_key"])
+
+
+def _revealing(
+    found: DataFrame, counts: DataFrame, total: int, generalise: float, remove: float, prior: float
+) -> DataFrame:
+    """Terms that disclose an entity, with what to do about them: ``term, kind``."""
+    entities = found.select("_key", F.explode("entities").alias("entity"))
+    # Entities of the same texts have the same disclosures, so one of them stands for all.
+    marks = [F.bit_xor(F.xxhash64("_key")).alias("mark"), F.bit_xor(F.hash("_key")).alias("mark_2")]
+    alike = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"), *marks)
+    alike = alike.groupBy("entity_n", "mark", "mark_2").agg(F.min("entity").alias("entity"))
+    entities = entities.join(alike.select("entity", "entity_n"), "entity")
+    terms = found.select("_key", F.explode("terms").alias("term")).join(counts, "term")
+
+    share = F.least(F.col("entity_n") / total, F.lit(1 - 1 / (2 * total)))
+
+    def disclosure(both):
+        return 1 - F.log((both + prior * share) / (F.col("term_n") + prior)) / F.log(share)
+
+    # Pairs that stay below the threshold even if they always occur together are not counted.
+    pairs = entities.join(terms, "_key").where(disclosure(F.least("entity_n", "term_n")) >= generalise)
+    together = pairs.groupBy("entity", "term", "entity_n", "term_n").agg(F.count(F.lit(1)).alias("both"))
+    most = together.groupBy("term").agg(F.max(disclosure(F.col("both"))).alias("most")).where(F.col("most") >= generalise)
+    return most.select("term", F.when(F.col("most") >= remove, HINTS[1]).otherwise(HINTS[0]).alias("kind"))
+
+
+def _places(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Where the ``revealing`` terms stand in every distinct text: ``_key, hints``.
+
+    A table of bits, one for each hash of a revealing term, passes over nearly all
+    other words where they are read; a join settles the rest.
+    """
+    size = 1 << min(29, max(16, (8 * revealing.count()).bit_length()))
+
+    def mark(batches):
+        bits = np.zeros(size // 8, np.uint8)
+        for batch in batches:
+            at = batch.column("at").to_numpy()
+            np.bitwise_or.at(bits, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
+        return bits
+
+    # Every hash is in one row only, so adding up the tasks' tables joins their bits.
+    hashes = revealing.select(F.crc32(F.col("term").cast("binary")).bitwiseAND(F.lit(size - 1)).alias("at")).distinct()
+    table = texts.sparkSession.sparkContext.broadcast(sum_over_tasks(hashes, mark, np.zeros(size // 8, np.uint8)).tobytes())
+
+    def find(batches):
+        bits = table.value
+        for batch in slices(batches):
+            keys, places = [], []
+            for key, text in zip(batch.column("_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                found = []
+                for m in WORD.finditer(without(text, scan(text))):
+                    term = m[0].lower()
+                    at = zlib.crc32(term.encode("utf-8", "surrogatepass")) & (size - 1)
+                    if bits[at >> 3] >> (at & 7) & 1:
+                        found.append({"term": term, "start": m.start(), "end": m.end()})
+                if found:
+                    keys.append(key)
+                    places.append(found)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(places, kind)], ["_key", "places"])
+
+    kind = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    found = texts.mapInArrow(find, "_key binary, places array<struct<term:string,start:long,end:long>>")
+    terms = found.dropDuplicates(["_key"]).select("_key", F.inline("places")).join(revealing, "term")
+    return terms.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("hints"))
 
 
 def find_personal_data(
-    docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, support: int = 3
+    docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, prior: float = 1.0
 ) -> DataFrame:
     """Add ``personal`` and ``revealing`` to ``docs``: spans in the whole ``text``, ordered by start.
 
     ``personal`` holds emails, IP addresses, cards and phone numbers.
-    ``revealing`` holds terms near them whose disclosure reaches ``generalise`` or
-    ``remove``, counted over the distinct texts of all ``docs``; a pair of term and
-    entity counts once it occurs in ``support`` of them. A null or empty text
-    has no spans. Columns of those two names are replaced.
+    ``revealing`` holds the terms, wherever they stand, whose disclosure of any
+    entity reaches ``generalise`` or ``remove``, counted over the distinct texts of
+    all ``docs``. P(entity | term) is smoothed as if ``prior`` more texts held the
+    term, with the entity as frequent in them as anywhere, so it also tells
+    something of entities and terms seen once. A null or empty text has no spans.
+    Columns of those two names are replaced.
     """
     key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-
-    def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
-            plain = [t or "" for t in series]
-            spans = [scan(t) for t in plain]
-            yield pd.DataFrame({
-                "personal": [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in row] for row in spans],
-                "near": [
-                    [dict(zip(("entity", "term", "start", "end"), c, strict=True)) for c in context(t, row)]
-                    for t, row in zip(plain, spans, strict=True)
-                ],
-            })
-
-    near = "array<struct<entity:string,term:string,start:long,end:long>>"
-    found = docs.select(key.alias("_key"), F.pandas_udf(find, f"personal array<{SPAN}>, near {near}")("text").alias("f"))
-    texts = stored(found.select("_key", "f.*").where(F.size("personal") > 0).dropDuplicates(["_key"]))
-
-    terms = texts.select("_key", F.explode("near").alias("n")).select("_key", "n.*")
-    pairs = terms.select("_key", "entity", "term").distinct()
-    together = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    entities = pairs.select("_key", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_n"))
-    contexts = pairs.select("_key", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("term_n"))
-    total = max(texts.count(), 2)
-    known = F.log(F.least(F.col("both") / F.col("term_n"), F.lit(1.0)))
-    before = F.log(F.least(F.col("entity_n") / total, F.lit(1 - 1 / (2 * total))))
-    revealing = (
-        together.where(F.col("both") >= support)
-        .join(entities, "entity").join(contexts, "term")
-        .withColumn("disclosure", 1 - known / before)
-        .where(F.col("disclosure") >= generalise)
-        .select("entity", "term", F.when(F.col("disclosure") >= remove, HINTS[1]).otherwise(HINTS[0]).alias("kind"))
-    )
-    hints = terms.join(revealing, ["entity", "term"]).groupBy("_key", "start", "end").agg(F.max("kind").alias("kind"))
-    hints = hints.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("hints"))
-    spans = texts.select("_key", "personal").join(hints, "_key", "left")
+    texts = docs.select(key.alias("_key"), "text").where("text != ''")
+    copies = stored(texts.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    total = max(texts.count() - (copies.agg(F.sum(F.col("n") - 1)).first()[0] or 0), 2)
+    found = stored(_with_entities(texts))
+    revealing = stored(_revealing(found, _term_counts(texts, copies), total, generalise, remove, prior))
+    spans = found.select("_key", "personal").join(stored(_places(texts, revealing)), "_key", "full")
 
     none = F.lit(None).cast(f"array<{SPAN}>")
     ordered = F.transform("hints", lambda h: F.struct(h["kind"].alias("kind"), h["start"].alias("start"), h["end"].alias("end")))

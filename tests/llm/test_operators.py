@@ -112,9 +112,25 @@ def test_personal_data_and_revealing_terms(spark):
     found = personal_data.find_personal_data(table(spark, texts))
     rows = personal_data.sanitise(found).orderBy("doc_id").collect()
     assert [s.kind for s in rows[36].personal] == ["card", "phone", "ip"]
-    assert rows[0].sanitised == "ask  at [EMAIL], room 0"
+    # One of the seven texts with the name lacks the address, so the name is not certain to give it away.
+    assert rows[0].sanitised == "ask [NAME] at [EMAIL], room 0"
     assert rows[6].sanitised == "ask anyone at [EMAIL], room"
-    assert rows[37].sanitised is None and rows[38].sanitised == "Zorblatt alone"
+    assert rows[37].sanitised is None and rows[38].sanitised == "[NAME] alone"
+
+
+def test_terms_reveal_entities_from_afar_and_after_one_text(spark):
+    rng = random.Random(13)
+    common = words(rng, 30)
+    filler = [" ".join(rng.choices(common, k=60)) for _ in range(400)]
+    # Invented names and addresses.
+    texts = [f"Quibbex {f} q.bex@mail.example" for f in filler[:40]]
+    texts += [f"Vornula {filler[40]} v.orn@mail.example", *filler[41:], "Quibbex " + common[0]]
+    texts += [filler[50]] * 100  # copies count once
+    found = personal_data.find_personal_data(table(spark, texts))
+    rows = [r.sanitised for r in personal_data.sanitise(found).orderBy("doc_id").collect()]
+    assert rows[0] == f" {filler[0]} [EMAIL]"
+    assert rows[40] == f"[NAME] {filler[40]} [EMAIL]"
+    assert rows[41:400] == filler[41:] and rows[400] == " " + common[0]
 
 
 def test_emails_match_the_plain_pattern():
