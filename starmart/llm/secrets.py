@@ -31,7 +31,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A base64 run, with the lines after it that hold nothing else.
+BASE64 = re.compile(
+    r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]++(?=={0,2}["'),;<\]]*(?:\r?\n|\Z)))*+={0,2}"""
+)
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+SHORTEST = 16
 #: Compressed data larger than this when unpacked is not opened, so that a small text cannot fill the memory.
 LARGEST_LAYER = 1 << 26
 
@@ -90,19 +95,67 @@ def _unpack(data: bytes) -> bytes | None:
     return plain if reader.eof else None
 
 
-def _open_base64(run: str) -> str | None:
-    """The text that a base64 run holds, unpacked if compressed; None if it holds no readable text."""
+def _decode(run: str) -> tuple[str, bool] | None:
+    """The text that a base64 run holds, and whether it was compressed; None if it holds no text."""
     run = run.rstrip("=").translate({45: 43, 95: 47})
     if len(run) % 4 == 1:
         return None
-    data = base64.b64decode(run + "=" * (-len(run) % 4))
+    # Most runs are no text, which their first bytes tell.
+    head = base64.b64decode(run[:64] + "=" * (-len(run[:64]) % 4))
+    if head[:3] != b"BZh" and head[:1] not in (b"\x1f", b"\x78") and "\ufffd" in head.decode("utf-8", "replace")[:-1]:
+        return None
+    packed = data = base64.b64decode(run + "=" * (-len(run) % 4))
     while (plain := _unpack(data)) is not None:
         data = plain
     try:
-        text = data.decode("utf-8")
+        return data.decode("utf-8"), data is not packed
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+
+
+def _open_run(run: str) -> Iterator[tuple[int, str, bool]]:
+    """Texts that a run holds from its start or from after a ``/``, ``-`` or ``_``: start, text, whether compressed."""
+    steps = set()
+    for start in (0, *(m.end() for m in re.finditer("[/_-]", run))):
+        # Four characters make three bytes: from a start in step with an earlier one comes the end of the same text.
+        if start % 4 not in steps and (not start or len(run) - start >= SHORTEST):
+            opened = _decode(run[start:])
+            if opened and opened[0]:
+                steps.add(start % 4)
+                yield start, *opened
+
+
+def _wrapped(lines: list[tuple[int, int]]) -> int:
+    """How many of the first ``lines`` can be one run: all as wide as each other, but for the first and last."""
+    width = max(b - a for a, b in lines[:2])
+    n = 1
+    while n < len(lines) and lines[n][1] - lines[n][0] <= width and (n == 1 or lines[n - 1][1] - lines[n - 1][0] == width):
+        n += 1
+    return n
+
+
+def _open_base64(layer: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """Texts in the base64 runs of ``layer``, and the lines of the run that each character came from."""
+    for m in BASE64.finditer(layer):
+        lines = [x.span() for x in LINE.finditer(layer, *m.span())]
+        while lines:
+            most = _wrapped(lines)
+            # The last line may be a word of its own, and so may all of them.
+            for n in sorted({most, max(1, most - 1), 1}, reverse=True):
+                opened = list(_open_run("".join(layer[a:b] for a, b in lines[:n])))
+                if opened:
+                    break
+            for start, text, compressed in opened:
+                if compressed or n == 1:
+                    yield text, [(lines[0][0] + start if start < lines[0][1] - lines[0][0] else lines[0][0], lines[n - 1][1])] * len(text)
+                    continue
+                data, places, read = text.encode(), [], -start
+                for a, b in lines[:n]:
+                    read += b - a
+                    known = len(data[: max(0, read) * 3 // 4].decode("utf-8", "ignore"))
+                    places += [(a, b)] * (known - len(places))
+                yield text, places + [lines[n - 1]] * (len(text) - len(places))
+            lines = lines[n:]
 
 
 def scan_layers(text: str) -> list[Span]:
@@ -116,10 +169,7 @@ def scan_layers(text: str) -> list[Span]:
         if "%" in layer or "\\" in layer:
             decoded = _unescape(layer)
             opened += [decoded] if decoded else []
-        for m in BASE64.finditer(layer):
-            inner = _open_base64(m[0])
-            if inner is not None:
-                opened.append((inner, [m.span()] * len(inner)))
+        opened += _open_base64(layer)
         for inner, places in opened:
             if inner in seen:
                 continue

@@ -104,6 +104,26 @@ def test_secrets_in_nested_layers(spark):
     ]
 
 
+def test_secrets_in_wrapped_joined_and_unprintable_layers():
+    # Invented credentials.
+    secret = "password=Abcdefgh12345"
+
+    def found(text):
+        return [(kind, text[a:b]) for kind, a, b in secrets.scan_layers(text)]
+
+    for odd in "\xa0\u200b\f\x1b":
+        run = base64.b64encode(f"a{odd}b {secret}".encode()).decode()
+        assert found(f"see {run} there") == [("assign", run)]
+    run = base64.b64encode(secret.encode()).decode()
+    assert found(f"in /srv/ab/{run}") == [("assign", run)]
+    assert found(f"{run}\nRegards\nthe end") == [("assign", run)]
+    noise = "".join(random.Random(17).choices("ghijklmnop ", k=300))
+    lines = base64.encodebytes(gzip.compress((noise + secret).encode())).decode().strip()
+    assert len(lines.split("\n")) > 2 and found(f"mail:\n\n{lines}\n\nbye") == [("assign", lines)]
+    lines = base64.encodebytes(("x" * 45 + " " + secret + " " + noise).encode()).decode().strip()
+    assert found(lines) == [("assign", "\n".join(lines.split("\n")[:2]))]
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Invented addresses and numbers; 4111 1111 1111 1111 is a public test card.
     texts = [f"ask Zorblatt at z.orb@mail.example, room {i}" for i in range(6)]
