@@ -3,8 +3,9 @@
 A shared random walk embeds a text: at every step the current character is
 written down, and a random bit, fixed for that step and character, tells whether
 to go on to the next one. Texts a few edits apart fall into step again soon after
-each edit, so their edit distance becomes a Hamming distance. The walk restarts
-every few thousand characters, and all blocks of many texts walk at once.
+each edit, so their edit distance becomes a Hamming distance. Each text is walked
+in one run from its start to its end, with one jump for all steps at a character,
+and many texts walk at once.
 
 A fingerprint samples the embedding in fixed slots. Each slot has a fixed list of
 positions and takes the last one inside the text, so texts of similar length are
@@ -25,15 +26,30 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import mix, slices
 from starmart.operators.components import connected_components
 
-BLOCK = 2048
+#: Steps after which the random bits repeat; a power of two.
+PERIOD = 4096
+#: Texts from which walking them together is faster than one by one.
+TOGETHER = 24
 SLOTS = 64
 #: Slots that must be equal for two texts to meet in a band.
 BAND = 4
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240501))
 #: For each step and hashed character: go on (1) or stay (0). Hash 0 is the end of a text.
-_MOVES = _RANDOM.integers(0, 2, (2 * BLOCK, 256), np.uint8)
-_MOVES[:, 0] = 0
+_MOVES = _RANDOM.integers(0, 2, (PERIOD, 256), np.uint8)
+
+
+def _jumps() -> list[bytes]:
+    """For each hashed character and step: steps until the walk has left the character."""
+    jumps = np.ones((PERIOD, 256), np.int64)
+    for step in range(2 * PERIOD - 1, -1, -1):
+        now, then = step % PERIOD, (step + 1) % PERIOD
+        jumps[now] = np.where(_MOVES[now] == 1, 1, jumps[then] + 1)
+    return [column.astype(np.uint8).tobytes() for column in jumps.T]
+
+
+_JUMPS = _jumps()
+_JUMP_TABLE = np.frombuffer(b"".join(_JUMPS), np.uint8)
 
 
 def _positions() -> list[np.ndarray]:
@@ -50,19 +66,22 @@ def _positions() -> list[np.ndarray]:
 _SLOT_POSITIONS = _positions()
 
 
-def _walk(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Embed blocks of hashed characters, longest first; column ``i`` is block ``i``, zero after its end."""
-    steps = 2 * int(lengths.max(initial=0))
-    seen = np.zeros((steps + 4, len(starts)), np.uint8)
-    at, ends = starts.copy(), starts + lengths
-    active = np.searchsorted(-2 * lengths, -np.arange(steps), "left")  # blocks with steps left
-    for step in range(steps):
-        n = active[step]
-        here = codes[at[:n]]
-        here[at[:n] >= ends[:n]] = 0
-        seen[step, :n] = here
-        at[:n] += _MOVES[step][here]
-    return seen
+def _walk(codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each hashed character of all texts, the step at which its text's walk has left it."""
+    left = np.zeros(len(codes), np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    at, steps = starts[order], np.zeros(len(order), np.int64)
+    shared = int(sizes[order[TOGETHER - 1]]) if len(order) >= TOGETHER else 0
+    rows = codes.astype(np.int64) * PERIOD
+    active = np.searchsorted(-sizes[order], -np.arange(shared), "left")  # texts with characters left
+    for i, n in enumerate(active.tolist()):
+        here = at[:n] + i
+        steps[:n] += _JUMP_TABLE[rows[here] + (steps[:n] & (PERIOD - 1))]
+        left[here] = steps[:n]
+    for k in range(min(TOGETHER, len(order))):
+        start, end, step = int(at[k]) + shared, int(at[k] + sizes[order[k]]), int(steps[k])
+        left[start:end] = [step := step + _JUMPS[c][step & (PERIOD - 1)] for c in codes[start:end].tobytes()]
+    return left
 
 
 def fingerprints_of(texts: pa.Array) -> list[str]:
@@ -70,27 +89,20 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
     plain = [t or "" for t in texts.to_pylist()]
     sizes = np.array([len(t) for t in plain], np.int64)
     points = np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    codes = np.append((mix(points) % np.uint64(255) + np.uint64(1)).astype(np.uint8), np.uint8(0))
-    blocks = -(-sizes // BLOCK)
-    owner = np.repeat(np.arange(len(plain)), blocks)
-    first = np.cumsum(blocks) - blocks
-    offset = (np.arange(len(owner)) - first[owner]) * BLOCK
-    starts = (np.cumsum(sizes) - sizes)[owner] + offset
-    lengths = np.minimum(sizes[owner] - offset, BLOCK)
-    order = np.argsort(-lengths, kind="stable")
-    column = np.empty_like(order)
-    column[order] = np.arange(len(order))
-    seen = _walk(codes, starts[order], lengths[order])
-
-    slots = np.zeros((len(plain), SLOTS), np.uint8)
-    full = np.flatnonzero(sizes)
-    for slot, positions in enumerate(_SLOT_POSITIONS):
-        place = positions[np.searchsorted(positions, 2 * sizes[full]) - 1]
-        block, step = column[first[full] + place // (2 * BLOCK)], place % (2 * BLOCK)
-        run = np.zeros(len(full), np.uint64)
-        for i in range(4):
-            run = mix(run * np.uint64(257) + seen[step + i, block])
-        slots[full, slot] = run & np.uint64(255)
+    codes = (mix(points) % np.uint64(255) + np.uint64(1)).astype(np.uint8)
+    places = np.stack([p[np.maximum(np.searchsorted(p, 2 * sizes) - 1, 0)] for p in _SLOT_POSITIONS], axis=1)
+    seen = np.zeros((len(plain), SLOTS, 4), np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    left = _walk(codes, starts, sizes)
+    for i in np.flatnonzero(sizes):
+        own = slice(starts[i], starts[i] + sizes[i])
+        at = np.searchsorted(left[own], places[i][:, None] + np.arange(4), "right")
+        seen[i] = np.append(codes[own], np.uint8(0))[at]
+    run = np.zeros((len(plain), SLOTS), np.uint64)
+    for i in range(4):
+        run = mix(run * np.uint64(257) + seen[:, :, i])
+    slots = (run & np.uint64(255)).astype(np.uint8)
+    slots[sizes == 0] = 0
     return [row.tobytes().hex() for row in slots]
 
 

@@ -240,6 +240,14 @@ def test_fingerprints_follow_edits(spark):
     assert classes[prints[0]] == classes[prints[2]] != classes[prints[3]]
 
 
+def test_fingerprints_stay_alike_after_an_early_insertion():
+    rng = random.Random(19)
+    texts = [" ".join(words(rng, 3500)) for _ in range(12)]
+    prints = fingerprints.fingerprints_of(pa.array(texts + ["some new " + t for t in texts]))
+    same = [bytes.fromhex(a)[i] == bytes.fromhex(b)[i] for a, b in zip(prints[:12], prints[12:]) for i in range(64)]
+    assert np.mean(same) > 0.85
+
+
 def test_toxicity_learns_stems_it_was_not_given(spark):
     rng = random.Random(11)
     labels = [int(i % 5 == 0) for i in range(600)]
