@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import mix, slices
+from starmart.llm.storage import stored
 from starmart.operators.components import connected_components
 
 #: Steps after which the random bits repeat; a power of two.
@@ -128,11 +129,12 @@ def likeness(a: str | Column, b: str | Column) -> Column:
 def edit_classes(rows: DataFrame, least: float = 0.8) -> DataFrame:
     """Classes of alike ``fingerprint`` values: ``fingerprint, class_id``, one row per distinct value.
 
-    Values that agree in a whole band are compared with the smallest value of that
-    band, and linked if at least ``least`` of all slots agree. ``class_id`` is the
-    smallest fingerprint of the class.
+    Values that agree in a whole band are linked if at least ``least`` of all slots
+    agree. They are first compared with the smallest value of the band; only those
+    that this leaves in different classes are compared with each other.
+    ``class_id`` is the smallest fingerprint of the class.
     """
-    values = rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
+    values = stored(rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct())
     bands = F.array(*(
         F.struct(F.lit(i).alias("band"), F.substring("fingerprint", 2 * i + 1, 2 * BAND).alias("slots"))
         for i in range(0, SLOTS, BAND)
@@ -140,7 +142,20 @@ def edit_classes(rows: DataFrame, least: float = 0.8) -> DataFrame:
     met = values.select("fingerprint", F.explode(bands).alias("key")).select("fingerprint", "key.*")
     first = met.groupBy("band", "slots").agg(F.min("fingerprint").alias("pivot"), F.count(F.lit(1)).alias("n"))
     pairs = met.join(first.where("n > 1"), ["band", "slots"]).where("fingerprint != pivot")
-    links = pairs.select("fingerprint", "pivot").distinct().where(likeness("fingerprint", "pivot") >= least)
-    classes = connected_components(links, "fingerprint", "pivot")
+    links = pairs.select(F.col("fingerprint").alias("a"), F.col("pivot").alias("b")).distinct()
+    links = stored(links.where(likeness("a", "b") >= least))
+    classes = connected_components(links)
+
+    placed = met.join(classes, met["fingerprint"] == classes["node"], "left")
+    placed = placed.select("band", "slots", "fingerprint", F.coalesce("component", "fingerprint").alias("class"))
+    several = placed.groupBy("band", "slots").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    unsettled = stored(placed.join(several.where("low < high").select("band", "slots"), ["band", "slots"]))
+    x, y = unsettled.alias("x"), unsettled.alias("y")
+    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.slots") == F.col("y.slots")))
+    across = across.where("x.fingerprint < y.fingerprint AND x.class != y.class")
+    across = across.select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b"))
+    more = stored(across.where(likeness("a", "b") >= least).distinct())
+    if not more.isEmpty():
+        classes = connected_components(links.unionByName(more))
     placed = values.join(classes, values["fingerprint"] == classes["node"], "left")
     return placed.select("fingerprint", F.coalesce("component", "fingerprint").alias("class_id"))

@@ -248,6 +248,14 @@ def test_fingerprints_stay_alike_after_an_early_insertion():
     assert np.mean(same) > 0.85
 
 
+def test_alike_fingerprints_meet_without_the_smallest_of_their_band(spark):
+    first = "00" * 4 + "11" * 60
+    one, two = "00" * 4 + "22" * 60, "00" * 4 + "".join(["22" * 3 + "33"] * 15)
+    rows = spark.createDataFrame([(f,) for f in (first, one, two)], "fingerprint string")
+    classes = {r.fingerprint: r.class_id for r in fingerprints.edit_classes(rows, least=0.7).collect()}
+    assert classes == {first: first, one: one, two: one}
+
+
 def test_toxicity_learns_stems_it_was_not_given(spark):
     rng = random.Random(11)
     labels = [int(i % 5 == 0) for i in range(600)]
