@@ -67,7 +67,7 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample: int = 1000) ->
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     weights = _weights(labelled)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sizes = stored(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    sizes = stored(labelled.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("n")))
     # Only the drawn texts are shuffled, each once however often it is repeated.
     drawn = labelled.join(broadcast_if_small(sizes), "lang").withColumn("draw", draw)
     drawn = drawn.where(F.col("draw") < 2 * sample / F.col("n")).select("lang", "text", "draw").distinct()

@@ -90,6 +90,13 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
     assert not any(r.accepted for r in odd)
 
 
+def test_a_language_of_copies_is_learned(spark):
+    rng = random.Random(23)
+    texts = [" ".join(words(rng, 20)) for _ in range(5)]
+    model = language_id.fit_languages(table(spark, texts * 2000, lang=["x"] * 10_000), sample=5)
+    assert model.languages == ["x"] * 4
+
+
 def test_secrets_in_nested_layers(spark):
     # Invented credentials.
     secret = "password=Abcdefgh12345"
