@@ -17,7 +17,6 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -148,8 +147,14 @@ class RunEncoder(dict):
         return " ".join(self.tokens[np.frombuffer(packed or b"", "<u4")])
 
 
-#: One encoder per vocabulary and Python process.
-encoder = lru_cache(RunEncoder)
+def encoder(path: str) -> RunEncoder:
+    """The encoder of a vocabulary file, made once per Python process."""
+    if path not in _ENCODERS:
+        _ENCODERS[path] = RunEncoder(path)
+    return _ENCODERS[path]
+
+
+_ENCODERS: dict[str, RunEncoder] = {}
 
 
 def encode(text: str | Column, vocabulary: str) -> Column:

@@ -63,8 +63,8 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, group, rows):
 
 def test_pruned_scores_lose_no_needed_vector():
     rng = np.random.default_rng(5)
-    vectors, anchors = (np.floor(rng.normal(size=(n, 6)) * rng.uniform(30, 33, (n, 1))) for n in (3000, 40))
-    vectors *= 80 / np.sqrt((vectors**2).sum(axis=1, keepdims=True))  # a bucket of equal lengths
+    directions = [rng.normal(size=(n, 6)) for n in (3000, 40)]
+    vectors, anchors = (np.round(1000 * d / np.linalg.norm(d, axis=1, keepdims=True)) for d in directions)
     bucket = hard_negatives.Bucket(np.arange(3000), np.zeros(3000), vectors)
     exact = anchors @ vectors.T
     needed = np.sort(exact, axis=1)[:, -10]
