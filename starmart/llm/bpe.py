@@ -31,12 +31,24 @@ from starmart.sources.tables import read_table
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Runs without ASCII white space.
 RUN = re.compile(r"[^\x20\x09-\x0D]+")
-#: Remembered runs per Python process, and the length up to which a run is remembered.
-REMEMBERED = 600_000
+#: Remembered runs and remembered pieces per Python process, and the length up to which they are remembered.
+REMEMBERED = 200_000
 LONGEST_REMEMBERED = 64
 #: Pieces with more symbols than this are merged with a heap.
 LONG_PIECE = 100
 NO_RULE = 1 << 40
+#: Text below this character has one form only, and its lower case doesn't depend on its neighbours.
+FIRST_COMBINING = "\u0300"
+
+
+def _byte_symbols() -> dict[int, int]:
+    """The symbol of every byte: itself if it can be printed, else the next character from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: 0x100 + i for i, b in enumerate(hidden)}
+
+
+BYTE_SYMBOLS = _byte_symbols()
 
 
 class RunEncoder(dict):
@@ -49,7 +61,7 @@ class RunEncoder(dict):
         model = content["model"]
         library = Tokenizer.from_file(path)
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self._ascii_words = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._simple_words = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._ids = {token: i.to_bytes(4, "little") for token, i in model["vocab"].items()}
         self._end = model["end_of_word_suffix"]
         if not self._end or library.decoder is not None:
@@ -60,17 +72,15 @@ class RunEncoder(dict):
         self._known: dict[str, bytes] = {}
         added = {token.content: i.to_bytes(4, "little") for i, token in library.get_added_tokens_decoder().items()}
         self._ids |= added
-        self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
-        self.tokens = np.full(max(int.from_bytes(i, "little") for i in self._ids.values()) + 1, "", object)
-        for token, i in self._ids.items():
-            self.tokens[int.from_bytes(i, "little")] = token
+        self._specials = list(added)
+        self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))))
 
     def __missing__(self, run: str) -> bytes:
-        found, at = [], 0
-        for special in self._added.finditer(run):
-            found += [self._plain(run[at : special.start()]), self._ids[special[0]]]
+        packed, at = b"", 0
+        for special in self._added.finditer(run) if any(token in run for token in self._specials) else ():
+            packed += self._plain(run[at : special.start()]) + self._ids[special[0]]
             at = special.end()
-        packed = b"".join([*found, self._plain(run[at:])])
+        packed += self._plain(run[at:])
         if len(run) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -78,8 +88,12 @@ class RunEncoder(dict):
         return packed
 
     def _plain(self, text: str) -> bytes:
-        if text.isascii() and text.isprintable():
-            words = self._ascii_words.findall(text.lower())
+        if not text:
+            return b""
+        if max(text) < FIRST_COMBINING:
+            words = self._simple_words.findall(text.lower())
+            if not (text.isascii() and text.isprintable()):
+                words = [word.encode().decode("latin-1").translate(BYTE_SYMBOLS) for word in words]
         else:
             words = [word for word, _ in self._split(self._normalize(text))]
         return b"".join([self._known.get(piece) or self._encode(piece) for word in words for piece in self._pieces(word)])
@@ -142,10 +156,6 @@ class RunEncoder(dict):
         """Token ids of a whole text, packed; none for null."""
         return b"".join(map(self.__getitem__, RUN.findall(text or "")))
 
-    def decode(self, packed: bytes | None) -> str:
-        """The tokens of packed ids, separated by spaces."""
-        return " ".join(self.tokens[np.frombuffer(packed or b"", "<u4")])
-
 
 def encoder(path: str) -> RunEncoder:
     """The encoder of a vocabulary file, made once per Python process."""
@@ -157,6 +167,14 @@ def encoder(path: str) -> RunEncoder:
 _ENCODERS: dict[str, RunEncoder] = {}
 
 
+def token_texts(path: str) -> np.ndarray:
+    """The tokens of a vocabulary file by their ids."""
+    vocabulary = Tokenizer.from_file(path).get_vocab()
+    texts = np.full(max(vocabulary.values()) + 1, "", object)
+    texts[list(vocabulary.values())] = list(vocabulary)
+    return texts
+
+
 def encode(text: str | Column, vocabulary: str) -> Column:
     """Token ids of whole texts as little-endian 32-bit integers, four bytes each; null is an empty text.
 
@@ -174,8 +192,9 @@ def decode(tokens: str | Column, vocabulary: str) -> Column:
     """The text that tokens given by ``encode`` stand for; null is no tokens."""
 
     def plain(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        texts = token_texts(vocabulary)
         for packed in series:
-            yield pd.Series(list(map(encoder(vocabulary).decode, packed)), dtype="object")
+            yield pd.Series([" ".join(texts[np.frombuffer(p or b"", "<u4")]) for p in packed], dtype="object")
 
     return F.pandas_udf(plain, "string")(tokens)
 
