@@ -31,14 +31,14 @@ from starmart.sources.tables import read_table
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Runs without ASCII white space.
 RUN = re.compile(r"[^\x20\x09-\x0D]+")
-#: Remembered runs and remembered pieces per Python process, and the length up to which they are remembered.
-REMEMBERED = 200_000
+#: Remembered words and runs per Python process, and the length up to which they are remembered.
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 #: Pieces with more symbols than this are merged with a heap.
 LONG_PIECE = 100
 NO_RULE = 1 << 40
-#: Text below this character has one form only, and its lower case doesn't depend on its neighbours.
-FIRST_COMBINING = "\u0300"
+#: Characters below these have one form only, and their lower case doesn't depend on their neighbours.
+NOT_SIMPLE = re.compile("[\u0300-\U0010FFFF]")
 
 
 def _byte_symbols() -> dict[int, int]:
@@ -69,53 +69,46 @@ class RunEncoder(dict):
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         plain = (token.removesuffix(self._end) for token in model["vocab"])
         self._inside = {pair for token in plain for pair in zip(token, token[1:])}
-        self._known: dict[str, bytes] = {}
         added = {token.content: i.to_bytes(4, "little") for i, token in library.get_added_tokens_decoder().items()}
         self._ids |= added
         self._specials = list(added)
         self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))))
 
     def __missing__(self, run: str) -> bytes:
-        packed, at = b"", 0
-        for special in self._added.finditer(run) if any(token in run for token in self._specials) else ():
-            packed += self._plain(run[at : special.start()]) + self._ids[special[0]]
-            at = special.end()
-        packed += self._plain(run[at:])
+        if self._is_simple(run):
+            words = self._simple_words.findall(run.lower())
+            packed = self._word(run.encode().decode("latin-1").translate(BYTE_SYMBOLS)) if words == [run] else (
+                b"".join([self[word] for word in words]))
+        else:
+            packed, at = b"", 0
+            for special in self._added.finditer(run):
+                packed += self._any(run[at : special.start()]) + self._ids[special[0]]
+                at = special.end()
+            packed += self._any(run[at:])
         if len(run) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[run] = packed
         return packed
 
-    def _plain(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if max(text) < FIRST_COMBINING:
-            words = self._simple_words.findall(text.lower())
-            if not (text.isascii() and text.isprintable()):
-                words = [word.encode().decode("latin-1").translate(BYTE_SYMBOLS) for word in words]
-        else:
-            words = [word for word, _ in self._split(self._normalize(text))]
-        return b"".join([self._known.get(piece) or self._encode(piece) for word in words for piece in self._pieces(word)])
+    def _is_simple(self, text: str) -> bool:
+        return (text.isascii() or not NOT_SIMPLE.search(text)) and not any(token in text for token in self._specials)
+
+    def _any(self, text: str) -> bytes:
+        return b"".join([self._word(word) for word, _ in self._split(self._normalize(text))])
 
-    def _pieces(self, word: str) -> list[str]:
-        """``word`` cut wherever no token can cross; an end mark follows the last piece."""
+    def _word(self, word: str) -> bytes:
+        """Token ids of one word, given as a symbol for each byte."""
+        return b"".join([self._ids[token] for piece in self._pieces(word) for token in self._merge(piece)])
+
+    def _pieces(self, word: str) -> list[list[str]]:
+        """The symbols of ``word``, cut wherever no token can cross; the last one carries the end mark."""
+        symbols = [*word[:-1], word[-1] + self._end]
         pairs = list(zip(word, word[1:]))
         if self._inside.issuperset(pairs):
-            return [word + self._end]
-        cuts = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in self._inside)]
-        return [*(word[a:b] for a, b in zip(cuts, cuts[1:])), word[cuts[-1] :] + self._end]
-
-    def _encode(self, piece: str) -> bytes:
-        symbols = list(piece.removesuffix(self._end))
-        if len(symbols) < len(piece):
-            symbols[-1] += self._end
-        packed = b"".join([self._ids[token] for token in self._merge(symbols)])
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self._known) >= REMEMBERED:
-                self._known.clear()
-            self._known[piece] = packed
-        return packed
+            return [symbols]
+        cuts = [0, *(i for i, pair in enumerate(pairs, 1) if pair not in self._inside), len(word)]
+        return [symbols[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _merge(self, symbols: list[str]) -> list[str]:
         """Join neighbours by the lowest rank, leftmost first, until no rule applies."""
@@ -154,7 +147,9 @@ class RunEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a whole text, packed; none for null."""
-        return b"".join(map(self.__getitem__, RUN.findall(text or "")))
+        text = text or ""
+        parts = self._simple_words.findall(text.lower()) if self._is_simple(text) else RUN.findall(text)
+        return b"".join(map(self.__getitem__, parts))
 
 
 def encoder(path: str) -> RunEncoder:
@@ -194,21 +189,37 @@ def decode(tokens: str | Column, vocabulary: str) -> Column:
     def plain(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         texts = token_texts(vocabulary)
         for packed in series:
-            yield pd.Series([" ".join(texts[np.frombuffer(p or b"", "<u4")]) for p in packed], dtype="object")
+            yield _joined(packed, texts)
 
     return F.pandas_udf(plain, "string")(tokens)
 
 
+def _joined(tokens: pd.Series, texts: np.ndarray) -> pd.Series:
+    return pd.Series([" ".join(texts[np.frombuffer(t or b"", "<u4")]) for t in tokens], dtype="object")
+
+
+def encode_and_decode(text: str | Column, vocabulary: str) -> Column:
+    """``tokens`` as by ``encode`` and ``decoded`` as by ``decode``, from one pass in one Python process."""
+
+    def both(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = token_texts(vocabulary)
+        for texts in series:
+            tokens = pd.Series(list(map(encoder(vocabulary).encode, texts)), dtype="object")
+            yield pd.DataFrame({"tokens": tokens, "decoded": _joined(tokens, known)})
+
+    return F.pandas_udf(both, "tokens binary, decoded string")(text)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text decoded from them.
 
     ``vocabulary`` defaults to the word vocabulary in the folder that TOKENIZER_DIR names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", encode("text", vocabulary).alias("tokens"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", encode_and_decode("text", vocabulary).alias("coded"))
     return docs.select(
         "doc_id",
-        F.expr("octet_length(tokens) div 4").alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2(decode("tokens", vocabulary), 256).alias("decoded_sha256"),
+        F.expr("octet_length(coded.tokens) div 4").alias("n_tokens"),
+        F.sha2("coded.tokens", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

@@ -115,6 +115,8 @@ def test_tokens_equal_the_library(spark, library):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     coded = docs.select("doc_id", bpe.encode("text", vocabulary()).alias("tokens"))
     rows = coded.select("doc_id", "tokens", bpe.decode("tokens", vocabulary()).alias("plain")).collect()
+    both = docs.select("doc_id", bpe.encode_and_decode("text", vocabulary()).alias("coded")).select("doc_id", "coded.*")
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, rows))
     assert len(rows) == len(texts)
     for r in rows:
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
