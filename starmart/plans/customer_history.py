@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import with_surrogate_key
 from starmart.operators.dimensions import CUSTOMER_COLUMNS, CUSTOMER_LOOKUP
 from starmart.plans.ingest import source_tag
+from starmart.plans.jobs import stage_version
 from starmart.session import work_root
-from starmart.sources.tables import TableStore, read_table
+from starmart.sources.ledger import changes, list_files
+from starmart.sources.tables import TableStore, read_table, table_path
 
 #: A change of any of these starts a new version; the lookup columns identify the customer.
 TRACKED = [c for c in CUSTOMER_COLUMNS if c not in CUSTOMER_LOOKUP]
@@ -59,11 +63,37 @@ def apply_records(history: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def warehouse_scd_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Update the stored customer history with the delivered records; returns all versions."""
+    """Update the stored customer history with the delivered records; returns all versions.
+
+    Only record files added since the last call are read, unless one of them is older than
+    records applied before or another input file has changed: then the history starts anew.
+    """
     store = TableStore(spark, f"{work_root(spark)}/customer_history/{source_tag(spark, tables_dir)}")
-    if not store.exists("dim_customer"):
-        store.publish("dim_customer", opening_versions(read_table(spark, tables_dir, "wh_dim_customer")))
-    store.publish("dim_customer", apply_records(store.read("dim_customer"), read_table(spark, tables_dir, "customer_records")))
+    records = table_path(tables_dir, "customer_records")
+    customers, files = table_path(tables_dir, "wh_dim_customer"), list_files(spark, records)
+    present = files.unionByName(list_files(spark, customers))
+    history, schema = None, spark.read.parquet(records).schema
+    fresh = spark.read.schema(schema).parquet(records)
+    if store.exists("inputs"):
+        found = changes(store.read("inputs"), present)
+        own = files.where(F.col("path").isin(found.added)).count()
+        if not found.replaced and own == len(found.added):
+            history, fresh = store.read("dim_customer"), None
+            if found.added:
+                fresh = spark.read.schema(schema).parquet(*found.added)
+                applied = store.read("applied").first()[0]
+                if applied and not fresh.where(F.col("delivered_at") <= F.lit(applied)).isEmpty():
+                    history, fresh = None, spark.read.schema(schema).parquet(records)
+    if fresh is not None:
+        if history is None:
+            history = opening_versions(read_table(spark, tables_dir, "wh_dim_customer"))
+        run = uuid.uuid4().hex
+        written = {
+            "dim_customer": apply_records(history, fresh), "inputs": present.coalesce(1),
+            "applied": fresh.agg(F.max("delivered_at").alias("delivered_at")),
+        }
+        written = {name: stage_version(store, name, df, run) for name, df in written.items()}
+        store.commit_set({name: (f"v-{run}", df.schema) for name, df in written.items()})
     next_start = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
     return store.read("dim_customer").select(
         "customer_id", *CUSTOMER_COLUMNS, "valid_from", next_start.alias("valid_to")

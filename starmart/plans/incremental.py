@@ -21,7 +21,8 @@ from starmart.plans.ingest import source_tag
 from starmart.plans.streams import stream_record_dedup
 from starmart.schema import MONEY, RAW_COLUMNS
 from starmart.session import work_root
-from starmart.sources.tables import TableStore, read_table
+from starmart.sources.ledger import state_folder
+from starmart.sources.tables import TableStore, read_table, table_path
 
 BATCH_CUSTOMER = [
     ("customer_first_name", "first_name"), ("customer_last_name", "last_name"),
@@ -67,7 +68,11 @@ def _first_key(dim: DataFrame, id_col: str, natural_key) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str) -> TableStore:
-    return TableStore(spark, f"{work_root(spark)}/incremental/{source_tag(spark, tables_dir)}")
+    """What was added so far; it starts anew when the exported warehouse or an earlier delivery changes."""
+    exported = [table_path(tables_dir, t) for t in
+                ("wh_fact_sales", "wh_dim_customer", "wh_dim_product", "wh_dim_store", "wh_dim_supplier")]
+    root = f"{work_root(spark)}/incremental/{source_tag(spark, tables_dir)}"
+    return TableStore(spark, state_folder(spark, root, [table_path(tables_dir, "sales_csv")], exported))
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from starmart.schema import RAW_COLUMNS, RAW_SCHEMA
 from starmart.session import work_root
 from starmart.sources import csv_records as C
 from starmart.sources.csv_files import CORRUPT, loaded_rows, rejected_rows, stage_delivered_csv
-from starmart.sources.tables import hadoop_fs, list_names, path_exists, read_table
+from starmart.sources.ledger import changes, list_files, state_folder
+from starmart.sources.tables import list_names, path_exists, read_table, table_path
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.header_check(_records(spark, tables_dir))
 
 
-def load_deliveries(records: DataFrame, target: str) -> DataFrame:
+def load_deliveries(records: DataFrame, target: str, inputs: DataFrame | None = None) -> DataFrame:
     """Append delivered files to the raw table at ``target`` exactly once.
 
     Each run parses its new files once and writes, under ``target``, one
@@ -50,8 +51,9 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     counts ``files``, written last, which commit the batch. Each attempt
     writes a new folder, so nothing written before is removed. Files already
     listed in a committed batch are skipped, so a re-run after a stop neither
-    loses nor doubles a file. Returns the per-file counts of all committed
-    batches.
+    loses nor doubles a file. ``inputs``, a ledger of the files that ``records`` were
+    read from, is kept with the batch. Returns the per-file counts of all
+    committed batches.
     """
     spark = records.sparkSession
     target = target.rstrip("/")
@@ -100,6 +102,8 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
             F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
             F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
         )
+        if inputs is not None:
+            inputs.write.mode("errorifexists").parquet(f"{batch}/inputs")
         counts.write.mode("errorifexists").parquet(f"{batch}/files")
         committed.append(f"{batch}/files")
     if not committed:
@@ -107,6 +111,26 @@ def load_deliveries(records: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(*committed)
 
 
+def load_new_files(spark: SparkSession, records: str, target: str) -> DataFrame:
+    """:func:`load_deliveries` from the files of the table at ``records`` that no committed batch has read."""
+    read = [f"{b}/inputs" for b in _batches(spark, target) if path_exists(spark, f"{b}/inputs")]
+    files = list_files(spark, records)
+    added = changes(spark.read.parquet(*read), files).added if read else None
+    if added is not None:
+        if not added:
+            return spark.read.parquet(*(f"{b}/files" for b in _batches(spark, target)))
+        files = files.where(F.col("path").isin(added))
+    schema = spark.read.parquet(records).schema
+    delivered = spark.read.schema(schema).parquet(*(added or [records]))
+    return load_deliveries(delivered, target, files.coalesce(1))
+
+
+def _batches(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the committed batches under ``target``."""
+    root = f"{target.rstrip('/')}/batches"
+    return [f"{root}/{b}" for b in list_names(spark, root) if path_exists(spark, f"{root}/{b}/files/_SUCCESS")]
+
+
 FILE_COUNTS_SCHEMA = "file_name string, records bigint, loaded bigint, rejected bigint"
 C_RECORD_SCHEMA = (
     "file_name string, record_no bigint, record string, reason string, fields int"
@@ -199,20 +223,16 @@ def raw_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def source_tag(spark: SparkSession, tables_dir: str) -> str:
-    """A short name for the present content of an input folder, to keep outputs of inputs apart.
-
-    It changes when a file is added, removed or replaced, so saved results of
-    earlier content are never returned for new content.
-    """
-    fs, root = hadoop_fs(spark, tables_dir)
-    found, files = [], fs.listFiles(root, True)
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha1("\n".join([tables_dir.rstrip("/"), *sorted(found)]).encode("utf-8")).hexdigest()[:16]
+    """A short name for an input folder, to keep the results of different folders apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
 def csv_bootstrap_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every delivered file into the raw table; per-file record counts."""
-    target = f"{work_root(spark)}/raw_sales/v3/{source_tag(spark, tables_dir)}"
-    return load_deliveries(_records(spark, tables_dir), target)
+    """Load every delivered file into the raw table; per-file record counts.
+
+    Only files of ``sales_csv`` that no earlier run has read are read; if one of those has
+    been replaced or removed, everything is loaded anew.
+    """
+    records = table_path(tables_dir, "sales_csv")
+    target = state_folder(spark, f"{work_root(spark)}/raw_sales/v3/{source_tag(spark, tables_dir)}", [records])
+    return load_new_files(spark, records, target)

@@ -21,13 +21,14 @@ from starmart.operators import dimensions as D
 from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators import marts as M
 from starmart.operators.facts import fact_sales as build_fact
-from starmart.plans.ingest import load_deliveries, raw_table, source_tag
+from starmart.plans.ingest import load_deliveries, load_new_files, raw_table, source_tag
 from starmart.plans.reports import WAREHOUSE_INPUTS, read_warehouse
 from starmart.schema import (
     BUILD_UNIQUE_KEYS, BUILD_WIDTHS, FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, WAREHOUSE_TABLES,
 )
 from starmart.session import work_root
-from starmart.sources.tables import TableStore, read_table
+from starmart.sources.ledger import state_folder
+from starmart.sources.tables import TableStore, read_table, table_path
 
 
 class IntegrityError(RuntimeError):
@@ -187,8 +188,9 @@ def reports_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV files to raw table, warehouse and marts; rows and revenue per mart."""
-    root = f"{work_root(spark)}/refresh/{source_tag(spark, tables_dir)}"
-    load_deliveries(read_table(spark, tables_dir, "sales_csv"), f"{root}/raw_sales")
+    records = table_path(tables_dir, "sales_csv")
+    root = state_folder(spark, f"{work_root(spark)}/refresh/{source_tag(spark, tables_dir)}", [records])
+    load_new_files(spark, records, f"{root}/raw_sales")
     raw = raw_table(spark, f"{root}/raw_sales")
     build_star(spark, raw, f"{root}/warehouse")
     store = TableStore(spark, f"{root}/warehouse")

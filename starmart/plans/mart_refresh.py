@@ -2,9 +2,9 @@
 
 Beside the six marts, their sums and counts per dimension key are published.
 A refresh adds those of the appended sales and derives the marts from them, so
-sales that were counted before are never read again. Marts, sums and the list of
-applied batches are published by one commit: a stopped refresh changes nothing,
-and a batch that was applied before is skipped.
+sales that were counted before are never read again. Marts, sums and a ledger of
+the files read are published by one commit: a stopped refresh changes nothing,
+and files that were counted before are skipped.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from starmart.plans.jobs import stage_version, write_marts
 from starmart.plans.reports import read_warehouse
 from starmart.schema import MART_TABLES, MEAN
 from starmart.session import work_root
-from starmart.sources.tables import TableStore, read_table
+from starmart.sources.ledger import LEDGER, changes, list_files
+from starmart.sources.tables import TableStore, table_path
 
 #: Per mart: its grouping columns, its average and its count of items.
 MART_SHAPES = {
@@ -33,21 +34,20 @@ MART_SHAPES = {
 }
 
 
-def add_sales(sales: DataFrame, batch: str, dimensions: dict[str, DataFrame], target: str) -> None:
-    """Add ``sales`` to the marts published under ``target``, once per ``batch`` name."""
-    spark = sales.sparkSession
-    store, run = TableStore(spark, target), uuid.uuid4().hex
+def add_sales(sales: DataFrame, files: DataFrame, dimensions: dict[str, DataFrame], target: str,
+              start: bool = False) -> None:
+    """Add ``sales`` to the marts published under ``target``, or ``start`` new ones with them.
+
+    ``files``, a ledger of the files that they were read from, is added to the ledger published with the marts.
+    """
+    store, run = TableStore(sales.sparkSession, target), uuid.uuid4().hex
     partials = FactPartials.of_fact(sales).table
-    batches = spark.createDataFrame([(batch,)], "batch string")
-    if store.exists("batches"):
-        applied = store.read("batches")
-        if not applied.where(F.col("batch") == batch).isEmpty():
-            return
-        batches = batches.unionByName(applied)
+    if not start:
+        files = files.unionByName(store.read("inputs"))
         partials = merge_partials(store.read("fact_partials"), partials)
     written = {
         "fact_partials": stage_version(store, "fact_partials", partials, run),
-        "batches": stage_version(store, "batches", batches.coalesce(1), run),
+        "inputs": stage_version(store, "inputs", files.coalesce(1), run),
     }
     written |= write_marts(store, written["fact_partials"], dimensions, run)
     store.commit_set({name: (f"v-{run}", df.schema) for name, df in written.items()})
@@ -70,10 +70,28 @@ def mart_rows(store: TableStore) -> DataFrame:
 
 
 def mart_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the marts of the warehouse, then refresh them from the sales appended since."""
+    """Publish the marts of the warehouse, then refresh them from the sales appended since.
+
+    Later calls read only files that were added to ``wh_fact_appended`` since; any other
+    change of an input file starts anew.
+    """
     target = f"{work_root(spark)}/mart_refresh/{source_tag(spark, tables_dir)}"
+    store = TableStore(spark, target)
     tables = read_warehouse(spark, tables_dir)
     published = tables.pop("fact_sales")
-    add_sales(published, "published", tables, target)
-    add_sales(read_table(spark, tables_dir, "wh_fact_appended"), "appended", tables, target)
-    return mart_rows(TableStore(spark, target))
+    appended = table_path(tables_dir, "wh_fact_appended")
+    base = list_files(spark, *(table_path(tables_dir, f"wh_{name}") for name in ["fact_sales", *tables]))
+    later = list_files(spark, appended)
+    found = None
+    if store.exists("inputs"):
+        ledger = store.read("inputs")
+        found = changes(ledger, base.unionByName(later))
+        if found.replaced or not base.join(ledger, LEDGER, "left_anti").isEmpty():
+            found = None
+    if found is None:
+        add_sales(published, base, tables, target, start=True)
+        found = changes(base, base.unionByName(later))
+    if found.added:
+        sales = spark.read.schema(published.schema).parquet(*found.added)
+        add_sales(sales, later.where(F.col("path").isin(found.added)), tables, target)
+    return mart_rows(store)
