@@ -10,6 +10,9 @@ single-partition window is needed:
 
 The bucket count caps the parallelism of the numbering step, so it is a
 parameter; ids stay below ``rows + buckets``.
+
+Added rows shift the numbers inside a bucket. Tables whose ids must outlive that
+keep a registry of their natural keys and ids; see :func:`keep_ids`.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_KEY_BUCKETS = 4096
 
@@ -48,6 +52,26 @@ def with_surrogate_key(
     return numbered.select(id_col, *df.columns)
 
 
+def key_values(df: DataFrame, natural_key: Sequence[str]) -> Column:
+    """The natural key as an array of text, decimals without trailing zeros, NULL as NULL."""
+    decimals = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DecimalType) and f.dataType.scale}
+    return F.array(*[
+        F.rtrim(F.rtrim(F.col(c).cast("string"), F.lit("0")), F.lit(".")) if c in decimals else F.col(c).cast("string")
+        for c in natural_key
+    ])
+
+
+def keep_ids(keyed: DataFrame, natural_key: Sequence[str], id_col: str, registry: DataFrame, highest: int) -> DataFrame:
+    """``keyed`` with the ids that ``registry`` (``key_values, id``) gives its natural keys.
+
+    Keys it lacks get new ids above ``highest``, the registry's largest: their own
+    ids in ``keyed`` are unique and only move up, so nothing is numbered again.
+    """
+    known = registry.select("key_values", F.col("id").alias("__kept"))
+    found = keyed.withColumn("key_values", key_values(keyed, natural_key)).join(known, "key_values", "left")
+    return found.withColumn(id_col, F.coalesce("__kept", F.col(id_col) + highest)).select(keyed.columns)
+
+
 def number_rows(
     df: DataFrame, id_col: str, buckets: int = DEFAULT_KEY_BUCKETS,
     chunk: int = 1_000_000,

@@ -197,3 +197,16 @@ def dim_date(clean: DataFrame) -> DataFrame:
         F.col("sale_date_clean").alias("date")
     ).distinct()
     return dates.select("date", F.month("date").alias("month"), F.year("date").alias("year"))
+
+
+#: What identifies a row of each dimension with ids.
+NATURAL_KEYS = {
+    "dim_customer": CUSTOMER_COLUMNS,
+    "dim_seller": ["email"],
+    "dim_supplier": ["name"],
+    "dim_location": LOCATION_COLUMNS,
+    "dim_store": ["store_name", "store_address"],
+    "dim_brand": ["brand_name"],
+    "dim_product_category": ["category_name"],
+    "dim_product": PRODUCT_KEY,
+}

@@ -12,19 +12,22 @@ from __future__ import annotations
 import argparse
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import keys
 from starmart.operators import checks as C
 from starmart.operators import dimensions as D
 from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators import marts as M
 from starmart.operators.facts import fact_sales as build_fact
-from starmart.plans.ingest import load_deliveries, load_new_files, raw_table, source_tag
+from starmart.plans.ingest import csv_ingest, load_deliveries, load_new_files, raw_table, source_tag
 from starmart.plans.reports import WAREHOUSE_INPUTS, read_warehouse
 from starmart.schema import (
-    BUILD_UNIQUE_KEYS, BUILD_WIDTHS, FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, WAREHOUSE_TABLES,
+    BUILD_UNIQUE_KEYS, BUILD_WIDTHS, FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, RAW_COLUMNS,
+    WAREHOUSE_TABLES,
 )
 from starmart.session import work_root
 from starmart.sources.ledger import state_folder
@@ -76,7 +79,7 @@ def _row_counts(tables: dict[str, DataFrame], names, label: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, raw: DataFrame, target: str,
-               publish: bool = True, parallel_writes: int = 4) -> DataFrame:
+               publish: bool = True, parallel_writes: int = 4, keep_ids: bool = False) -> DataFrame:
     """Build, validate and publish the ten warehouse tables under ``target``.
 
     Dimensions are written first; the fact is then built against the written
@@ -87,11 +90,24 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
     checks, so the published fact always matches the published dimensions;
     without ``publish`` the run ends before it. Broken unique keys and text widths
     do not stop the build; they are counted in the table ``rule_report``, which is
-    published with the others. Returns (table_name, rows) of the warehouse tables written.
+    published with the others. With ``keep_ids`` every dimension row keeps the id that
+    an earlier such build under ``target`` gave its natural key; the table ``dimension_keys``,
+    published with the others, holds all keys and ids ever given, those of this build marked
+    ``current``. Returns (table_name, rows) of the warehouse tables written.
     """
     store = TableStore(spark, target)
     run = uuid.uuid4().hex
     clean = cleanse(raw)
+    registry, highest = None, {}
+    if keep_ids and store.exists("dimension_keys"):
+        registry = store.read("dimension_keys")
+        highest = {r.table_name: r.id for r in registry.groupBy("table_name").agg(F.max("id").alias("id")).collect()}
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        if name not in highest:
+            return df
+        known = registry.where(F.col("table_name") == name)
+        return keys.keep_ids(df, D.NATURAL_KEYS[name], PRIMARY_KEYS[name], known, highest[name])
 
     def stage_all(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables concurrently; each write is its own Spark job."""
@@ -102,17 +118,17 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
     # Parents first, then the dimensions that refer to them, then the fact,
     # each level built from the written tables of the level before.
     staged = stage_all({
-        "dim_customer": D.dim_customer(clean),
-        "dim_seller": D.dim_seller(clean),
-        "dim_supplier": D.dim_supplier(clean),
-        "dim_location": D.dim_location(clean),
-        "dim_brand": D.dim_brand(clean),
-        "dim_product_category": D.dim_product_category(clean),
+        "dim_customer": kept("dim_customer", D.dim_customer(clean)),
+        "dim_seller": kept("dim_seller", D.dim_seller(clean)),
+        "dim_supplier": kept("dim_supplier", D.dim_supplier(clean)),
+        "dim_location": kept("dim_location", D.dim_location(clean)),
+        "dim_brand": kept("dim_brand", D.dim_brand(clean)),
+        "dim_product_category": kept("dim_product_category", D.dim_product_category(clean)),
         "dim_date": D.dim_date(clean),
-        "_product_keys": D.product_keys(clean),
+        "_product_keys": kept("dim_product", D.product_keys(clean)),
     })
     staged.update(stage_all({
-        "dim_store": D.dim_store(clean, staged["dim_location"]),
+        "dim_store": kept("dim_store", D.dim_store(clean, staged["dim_location"])),
         "dim_product": D.dim_product(staged["_product_keys"], staged["dim_brand"],
                                      staged["dim_product_category"]),
     }))
@@ -125,10 +141,45 @@ def build_star(spark: SparkSession, raw: DataFrame, target: str,
     if publish:
         rules = C.rule_report(staged, BUILD_UNIQUE_KEYS, BUILD_WIDTHS)
         staged["rule_report"] = stage_version(store, "rule_report", rules, run)
-        store.commit_set({name: (f"v-{run}", staged[name].schema) for name in [*WAREHOUSE_TABLES, "rule_report"]})
+        published = [*WAREHOUSE_TABLES, "rule_report"]
+        if keep_ids:
+            staged["dimension_keys"] = stage_version(store, "dimension_keys", _key_registry(staged, registry), run)
+            published.append("dimension_keys")
+        store.commit_set({name: (f"v-{run}", staged[name].schema) for name in published})
     return _row_counts(staged, WAREHOUSE_TABLES, "table_name")
 
 
+def _key_registry(tables: dict[str, DataFrame], earlier: DataFrame | None) -> DataFrame:
+    """Natural keys and ids of the built dimensions, and those of earlier builds that they lack."""
+    parts = []
+    for name, key in D.NATURAL_KEYS.items():
+        # Published product prices are rounded, but their keys are not.
+        rows = tables["_product_keys" if name == "dim_product" else name]
+        parts.append(rows.select(F.lit(name).alias("table_name"), keys.key_values(rows, key).alias("key_values"),
+                                 F.col(PRIMARY_KEYS[name]).alias("id"), F.lit(True).alias("current")))
+    built = reduce(DataFrame.unionByName, parts)
+    if earlier is None:
+        return built
+    gone = earlier.join(built, ["table_name", "key_values"], "left_anti").withColumn("current", F.lit(False))
+    return built.unionByName(gone)
+
+
+def warehouse_keep_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse, then again with the delivered records added; every dimension key with both its ids."""
+    target = f"{work_root(spark)}/kept_keys/{source_tag(spark, tables_dir)}"
+    store = TableStore(spark, target)
+    raw = read_table(spark, tables_dir, "mock_data_raw").select(*RAW_COLUMNS)
+
+    def published_keys(rows: DataFrame) -> DataFrame:
+        build_star(spark, rows, target, keep_ids=True)
+        return store.read("dimension_keys").where("current").drop("current")
+
+    before = published_keys(raw).withColumnRenamed("id", "id_before")
+    after = published_keys(raw.unionByName(csv_ingest(spark, tables_dir).select(*RAW_COLUMNS)))
+    return after.join(before, ["table_name", "key_values"], "left").select(
+        "table_name", "key_values", F.col("id_before").isNull().alias("is_new"), "id_before", F.col("id").alias("id_after"))
+
+
 def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and publish the warehouse from the raw table; rows per table."""
     target = f"{work_root(spark)}/warehouse/{source_tag(spark, tables_dir)}"
@@ -293,7 +344,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"starmart-{args.job}").getOrCreate()
     if args.job == "star":
-        build_star(spark, read_table(spark, args.source, "mock_data_raw"), args.target).show()
+        build_star(spark, read_table(spark, args.source, "mock_data_raw"), args.target, keep_ids=True).show()
     elif args.job == "reports":
         store = TableStore(spark, args.source)
         if store.exists("fact_sales"):
@@ -305,7 +356,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         load_deliveries(read_table(spark, args.source, "sales_csv"), f"{args.target}/raw_sales")
         raw = raw_table(spark, f"{args.target}/raw_sales")
-        build_star(spark, raw, f"{args.target}/warehouse")
+        build_star(spark, raw, f"{args.target}/warehouse", keep_ids=True)
         store = TableStore(spark, f"{args.target}/warehouse")
         tables = {n: store.read(n) for n in WAREHOUSE_INPUTS}
         reports_from(spark, tables, f"{args.target}/marts").show()
