@@ -74,6 +74,7 @@ class FactPartials:
             F.sum("quantity").alias("_units"),
             F.count(F.lit(1)).alias("_sales"),
             F.count("total_price").alias("_priced"),
+            F.count("quantity").alias("_counted"),
             F.grouping_id().alias("_set"),
         )
         return cls(table)
@@ -95,12 +96,29 @@ class FactPartials:
         return out
 
 
-def merge_partials(published: DataFrame, added: DataFrame) -> DataFrame:
-    """The table of :class:`FactPartials` for two disjoint sets of sales together."""
-    both = published.unionByName(added).groupBy(*_SET_COLUMNS, "_set").agg(
-        *[F.sum(c).cast(published.schema[c].dataType).alias(c) for c in ("_revenue", "_units", "_sales", "_priced")]
-    )
-    return both.select(published.columns)
+_MEASURES = ["_revenue", "_units", "_sales", "_priced", "_counted"]
+
+
+def merge_partials(published: DataFrame, added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+    """The table of :class:`FactPartials` after sales are ``added`` and, optionally, others ``withdrawn``.
+
+    A sum without any non-NULL value left is NULL again, and a group without sales is gone.
+    """
+    both = published.unionByName(added)
+    if withdrawn is not None:
+        both = both.unionByName(withdrawn.withColumns({c: -F.col(c) for c in _MEASURES}))
+    both = both.groupBy(*_SET_COLUMNS, "_set").agg(
+        *[F.sum(c).cast(published.schema[c].dataType).alias(c) for c in _MEASURES])
+    return both.where("_sales > 0").withColumns({
+        "_revenue": F.when(F.col("_priced") > 0, F.col("_revenue")),
+        "_units": F.when(F.col("_counted") > 0, F.col("_units")),
+    }).select(published.columns)
+
+
+def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows by which two snapshots of the fact differ, with ``_copies``: how many more of it ``new`` has than ``old``."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.select(old.columns).withColumn("_sign", F.lit(1)))
+    return signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_copies")).where("_copies != 0")
 
 
 def _partials(fact, keys) -> DataFrame:

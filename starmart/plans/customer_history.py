@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import with_surrogate_key
+from starmart.operators.as_of import as_of_join
 from starmart.operators.dimensions import CUSTOMER_COLUMNS, CUSTOMER_LOOKUP
 from starmart.plans.ingest import source_tag
 from starmart.plans.jobs import stage_version
@@ -98,3 +99,13 @@ def warehouse_scd_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("dim_customer").select(
         "customer_id", *CUSTOMER_COLUMNS, "valid_from", next_start.alias("valid_to")
     )
+
+
+def sales_with_customers(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """``sales`` with the tracked attributes that their customer had at the start of ``sale_date``, midnight UTC.
+
+    ``versions`` are rows of the customer history. A version that began later that day doesn't count yet.
+    """
+    midnight = F.timestamp_seconds(F.unix_date("sale_date").cast("long") * 86400)
+    known = versions.select("customer_id", *TRACKED, "valid_from")
+    return as_of_join(sales.withColumn("_midnight", midnight), known, "customer_id", "_midnight", "valid_from").drop("_midnight")

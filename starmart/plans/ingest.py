@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from starmart.schema import RAW_COLUMNS, RAW_SCHEMA
 from starmart.session import work_root
 from starmart.sources import csv_records as C
 from starmart.sources.csv_files import CORRUPT, loaded_rows, rejected_rows, stage_delivered_csv
+from starmart.sources.csv_lines import read_csv_records
 from starmart.sources.ledger import changes, list_files, state_folder
 from starmart.sources.tables import list_names, path_exists, read_table, table_path
 
@@ -111,20 +113,48 @@ def load_deliveries(records: DataFrame, target: str, inputs: DataFrame | None =
     return spark.read.parquet(*committed)
 
 
-def load_new_files(spark: SparkSession, records: str, target: str) -> DataFrame:
-    """:func:`load_deliveries` from the files of the table at ``records`` that no committed batch has read."""
-    read = [f"{b}/inputs" for b in _batches(spark, target) if path_exists(spark, f"{b}/inputs")]
-    files = list_files(spark, records)
-    added = changes(spark.read.parquet(*read), files).added if read else None
-    if added is not None:
-        if not added:
+def load_new_files(spark: SparkSession, source: str, target: str,
+                   read: Callable[[list[str]], DataFrame] | None = None) -> DataFrame:
+    """:func:`load_deliveries` from the files under ``source`` that no committed batch has read.
+
+    ``read`` turns paths into records; by default the files are Parquet files of a table of records.
+    """
+    batches = [f"{b}/inputs" for b in _batches(spark, target)]
+    batches = [b for b in batches if path_exists(spark, b)]
+    files, paths = list_files(spark, source), [source]
+    if batches:
+        paths = changes(spark.read.parquet(*batches), files).added
+        if not paths:
             return spark.read.parquet(*(f"{b}/files" for b in _batches(spark, target)))
-        files = files.where(F.col("path").isin(added))
-    schema = spark.read.parquet(records).schema
-    delivered = spark.read.schema(schema).parquet(*(added or [records]))
+        files = files.where(F.col("path").isin(paths))
+    if read is None:
+        delivered = spark.read.schema(spark.read.parquet(source).schema).parquet(*paths)
+    else:
+        delivered = read(paths)
     return load_deliveries(delivered, target, files.coalesce(1))
 
 
+def load_csv_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Append the CSV files under ``folder`` to the raw table at ``target``, each once; per-file record counts.
+
+    Records that cannot be loaded go to :func:`quarantine_table` with file, position and reason.
+    Large files are read by many tasks.
+    """
+    def read(paths: list[str]) -> DataFrame:
+        staging = f"{target.rstrip('/')}/staged/{uuid.uuid4().hex}"
+        records = read_csv_records(spark, paths, f"{staging}/lines")
+        # The load goes through the records several times.
+        records.write.mode("errorifexists").parquet(f"{staging}/records")
+        return spark.read.schema(records.schema).parquet(f"{staging}/records")
+
+    return load_new_files(spark, folder, target, read)
+
+
+def loaded_records(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of the raw table at ``target`` with their ``file_name``."""
+    return _batch_records(spark, target, "loaded").select("file_name", *RAW_COLUMNS)
+
+
 def _batches(spark: SparkSession, target: str) -> list[str]:
     """Folders of the committed batches under ``target``."""
     root = f"{target.rstrip('/')}/batches"
@@ -132,9 +162,9 @@ def _batches(spark: SparkSession, target: str) -> list[str]:
 
 
 FILE_COUNTS_SCHEMA = "file_name string, records bigint, loaded bigint, rejected bigint"
-C_RECORD_SCHEMA = (
-    "file_name string, record_no bigint, record string, reason string, fields int"
-)
+C_RECORD_SCHEMA = ", ".join([
+    "file_name string, record_no bigint, record string, reason string, fields int", *(f"{c} string" for c in RAW_COLUMNS),
+])
 
 
 def quarantine_table(spark: SparkSession, target: str) -> DataFrame:

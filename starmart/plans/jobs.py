@@ -23,7 +23,9 @@ from starmart.operators import dimensions as D
 from starmart.operators.cleanse import cleanse_sales as cleanse
 from starmart.operators import marts as M
 from starmart.operators.facts import fact_sales as build_fact
-from starmart.plans.ingest import csv_ingest, load_deliveries, load_new_files, raw_table, source_tag
+from starmart.plans.ingest import (
+    csv_ingest, load_csv_folder, load_deliveries, load_new_files, raw_table, source_tag,
+)
 from starmart.plans.reports import WAREHOUSE_INPUTS, read_warehouse
 from starmart.schema import (
     BUILD_UNIQUE_KEYS, BUILD_WIDTHS, FOREIGN_KEYS, MART_TABLES, MONEY_SUM, PRIMARY_KEYS, RAW_COLUMNS,
@@ -249,6 +251,24 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports_from(spark, tables, f"{root}/marts")
 
 
+def refresh_from_files(spark: SparkSession, raw: DataFrame | None, folder: str, target: str) -> DataFrame:
+    """Load new CSV files, then rebuild and publish raw table, warehouse and marts; rows and revenue per table.
+
+    The raw table holds the rows of ``raw``, if given, and of every CSV file under ``folder``, each loaded
+    once. Dimension rows keep the ids of earlier refreshes under ``target``.
+    """
+    load_csv_folder(spark, folder, f"{target}/raw_sales")
+    loaded = raw_table(spark, f"{target}/raw_sales")
+    store = TableStore(spark, f"{target}/warehouse")
+    store.publish("mock_data_raw", loaded if raw is None else raw.select(*RAW_COLUMNS).unionByName(loaded))
+    built = build_star(spark, store.read("mock_data_raw"), store.root, keep_ids=True)
+    marts = reports_from(spark, {n: store.read(n) for n in WAREHOUSE_INPUTS}, f"{target}/marts")
+    revenue = store.read("fact_sales").agg(F.sum("total_price").cast(MONEY_SUM).alias("revenue"))
+    revenue = revenue.withColumn("table_name", F.lit("fact_sales"))
+    tables = built.unionByName(_row_counts({"mock_data_raw": store.read("mock_data_raw")}, ["mock_data_raw"], "table_name"))
+    return tables.join(revenue, "table_name", "left").unionByName(marts.withColumnRenamed("mart_name", "table_name"))
+
+
 def mart_coverage_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per mart: fact rows and revenue, rows joined, mart revenue and revenue lost."""
     w = read_warehouse(spark, tables_dir)
@@ -332,13 +352,14 @@ def read_fact_years(spark: SparkSession, root: str, years: list[int]) -> DataFra
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m starmart.plans.jobs star|reports|refresh SOURCE TARGET``.
+    """Command line: ``python -m starmart.plans.jobs star|reports|refresh|files SOURCE TARGET``.
 
+    ``files`` takes a folder of CSV files, ``refresh`` a table of their records.
     ``reports`` reads either a warehouse published by ``star`` or folders of
     ``wh_*`` Parquet tables.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
-    parser.add_argument("job", choices=["star", "reports", "refresh"])
+    parser.add_argument("job", choices=["star", "reports", "refresh", "files"])
     parser.add_argument("source", help="folder holding the input tables")
     parser.add_argument("target", help="folder receiving the published tables")
     args = parser.parse_args(argv)
@@ -353,6 +374,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             tables = read_warehouse(spark, args.source)
         reports_from(spark, tables, args.target).show()
+    elif args.job == "files":
+        refresh_from_files(spark, None, args.source, args.target).show()
     else:
         load_deliveries(read_table(spark, args.source, "sales_csv"), f"{args.target}/raw_sales")
         raw = raw_table(spark, f"{args.target}/raw_sales")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.marts import MART_REVENUE, FactPartials, merge_partials
+from starmart.operators.marts import MART_REVENUE, FactPartials, fact_changes, merge_partials
 from starmart.plans.ingest import source_tag
 from starmart.plans.jobs import stage_version, write_marts
 from starmart.plans.reports import read_warehouse
@@ -53,6 +53,38 @@ def add_sales(sales: DataFrame, files: DataFrame, dimensions: dict[str, DataFram
     store.commit_set({name: (f"v-{run}", df.schema) for name, df in written.items()})
 
 
+#: The columns of the fact that the marts are made from.
+COUNTED = ["sale_id", "sale_date", "quantity", "total_price", "customer_id", "product_id", "store_id", "supplier_id"]
+
+
+def match_fact(fact: DataFrame, dimensions: dict[str, DataFrame], target: str) -> None:
+    """Bring the marts published under ``target`` in line with ``fact``, whose sales may be corrected or withdrawn.
+
+    The fact that the marts were last made from is published with them. Only the rows by which ``fact``
+    differs are added to or taken from the marts' sums; without any, nothing is written.
+    """
+    store, run = TableStore(fact.sparkSession, target), uuid.uuid4().hex
+    fact = fact.select(COUNTED)
+    if store.exists("fact"):
+        changed = stage_version(store, "_changes", fact_changes(store.read("fact"), fact), run)
+        if changed.isEmpty():
+            return
+        added, withdrawn = (
+            FactPartials.of_fact(changed.where(F.col("_copies") * sign > 0).withColumn(
+                "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_copies"))))).table
+            for sign in (1, -1)
+        )
+        partials = merge_partials(store.read("fact_partials"), added, withdrawn)
+    else:
+        partials = FactPartials.of_fact(fact).table
+    written = {
+        "fact_partials": stage_version(store, "fact_partials", partials, run),
+        "fact": stage_version(store, "fact", fact, run),
+    }
+    written |= write_marts(store, written["fact_partials"], dimensions, run)
+    store.commit_set({name: (f"v-{run}", df.schema) for name, df in written.items()})
+
+
 def mart_rows(store: TableStore) -> DataFrame:
     """Every row of the six published marts in one shape: mart, group, revenue, average and items."""
     rows = None
