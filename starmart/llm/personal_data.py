@@ -242,11 +242,18 @@ def sanitise(found: DataFrame) -> DataFrame:
     def clean(texts: pd.Series, personal: pd.Series, revealing: pd.Series) -> pd.Series:
         cleaned = []
         for text, *spans in zip(texts, personal, revealing, strict=True):
-            for s in sorted([*spans[0], *spans[1]], key=lambda s: -s["start"]):
-                old = text[s["start"] : s["end"]]
+            # Of overlapping spans the first and longest names what they cover together.
+            runs = []
+            for s in sorted([*spans[0], *spans[1]], key=lambda s: (s["start"], -s["end"])):
+                if runs and s["start"] < runs[-1][2]:
+                    runs[-1][2] = max(runs[-1][2], s["end"])
+                else:
+                    runs.append([s["kind"], s["start"], s["end"]])
+            for hint, start, end in reversed(runs):
+                old = text[start:end]
                 kind = "NUMBER" if old.isdigit() else "NAME" if old[:1].isupper() else "TERM"
-                new = "" if s["kind"] == HINTS[1] else f"[{kind if s['kind'] == HINTS[0] else s['kind'].upper()}]"
-                text = text[: s["start"]] + new + text[s["end"] :]
+                new = "" if hint == HINTS[1] else f"[{kind if hint == HINTS[0] else hint.upper()}]"
+                text = text[:start] + new + text[end:]
             cleaned.append(text)
         return pd.Series(cleaned, dtype="object")
 

@@ -145,6 +145,13 @@ def test_personal_data_and_revealing_terms(spark):
     assert rows[37].sanitised is None and rows[38].sanitised == "[NAME] alone"
 
 
+def test_overlapping_spans_take_no_other_text(spark):
+    # A made-up card number that also reads as a phone number.
+    docs = table(spark, ["card +378282246310005 keep these words"])
+    (row,) = personal_data.sanitise(personal_data.find_personal_data(docs)).collect()
+    assert row.sanitised.startswith("card [") and row.sanitised.endswith("] keep these words")
+
+
 def test_terms_reveal_entities_from_afar_and_after_one_text(spark):
     rng = random.Random(13)
     common = words(rng, 30)
