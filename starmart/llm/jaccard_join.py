@@ -117,7 +117,7 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     chosen = broadcast_if_small(stored(nodes.withColumnRenamed("doc_id", "_id")))
     same = (texts["text_key"] == chosen["text_key"]) & texts["doc_id"].eqNullSafe(chosen["_id"])
     return texts.join(chosen, same).select("node", "text").mapInArrow(
-        sets, "node binary, shingles array<long>"
+        sets, "node long, shingles array<long>"
     ).dropDuplicates(["node"])
 
 
@@ -142,7 +142,7 @@ def _probe(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, per
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(
-        probe, "a binary, b binary"
+        probe, "a long, b long"
     )
 
 
@@ -165,11 +165,15 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = docs.select("doc_id", "text", text_key.alias("text_key"))
-    rows = stored(_short_lists(texts, words, percent))
-    full = rows.where("node IS NOT NULL")
-    one_row = full.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select("node", "row.*")
-    members = full.groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.first("n_least").alias("n_least"), F.first("short").alias("short")
+    rows = _short_lists(texts, words, percent).withColumnRenamed("node", "digest")
+    # Equal sets are one node, numbered by its first row: the lists then hold short numbers, not digests.
+    rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    full = rows.where("digest IS NOT NULL")
+    one_row = full.groupBy("digest").agg(F.min("row_no").alias("node"), F.min(F.struct("doc_id", "text_key")).alias("row"))
+    numbers, one_row = one_row.select("digest", "node"), one_row.select("node", "row.*")
+    members = full.groupBy("digest").agg(
+        F.min("row_no").alias("node"), F.first("n_shingles").alias("n"), F.first("n_least").alias("n_least"),
+        F.first("short").alias("short"),
     ).select("node", "n", "n_least", F.posexplode("short").alias("at", "shingle"))
     one_list = Window.partitionBy("shingle")
     lists = stored(
@@ -211,7 +215,8 @@ def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 
-    classed = rows.select("doc_id", "text_key", "n_shingles", "node").join(classes, "node", "left")
+    classed = rows.select("doc_id", "text_key", "n_shingles", "digest").join(numbers, "digest", "left")
+    classed = classed.join(classes, "node", "left")
     classed = classed.withColumn("class_key", F.coalesce("component", "node"))
     smallest = classed.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("component_id"))
     return classed.join(smallest, "class_key", "left").select(
