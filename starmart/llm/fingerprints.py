@@ -134,28 +134,34 @@ def edit_classes(rows: DataFrame, least: float = 0.8) -> DataFrame:
     that this leaves in different classes are compared with each other.
     ``class_id`` is the smallest fingerprint of the class.
     """
-    values = stored(rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct())
+    values = rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
+    # Bands and pairs hold numbers; fingerprints are fetched only for pairs that met.
+    values = stored(values.withColumn("id", F.monotonically_increasing_id()))
     bands = F.array(*(
-        F.struct(F.lit(i).alias("band"), F.substring("fingerprint", 2 * i + 1, 2 * BAND).alias("slots"))
-        for i in range(0, SLOTS, BAND)
+        F.xxhash64(F.lit(i), F.substring("fingerprint", 2 * i + 1, 2 * BAND)) for i in range(0, SLOTS, BAND)
     ))
-    met = values.select("fingerprint", F.explode(bands).alias("key")).select("fingerprint", "key.*")
-    first = met.groupBy("band", "slots").agg(F.min("fingerprint").alias("pivot"), F.count(F.lit(1)).alias("n"))
-    pairs = met.join(first.where("n > 1"), ["band", "slots"]).where("fingerprint != pivot")
-    links = pairs.select(F.col("fingerprint").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = stored(links.where(likeness("a", "b") >= least))
+    met = values.select("id", F.explode(bands).alias("band"))
+    first = met.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
+    met = stored(met.join(first.select("band", "pivot"), "band"))
+
+    prints = [values.select(F.col("id").alias(x), F.col("fingerprint").alias(f"_{x}")) for x in ("a", "b")]
+    pairs = met.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = pairs.join(prints[0], "a").join(prints[1], "b")
+    links = stored(pairs.where(likeness("_a", "_b") >= least).select("a", "b"))
     classes = connected_components(links)
 
-    placed = met.join(classes, met["fingerprint"] == classes["node"], "left")
-    placed = placed.select("band", "slots", "fingerprint", F.coalesce("component", "fingerprint").alias("class"))
-    several = placed.groupBy("band", "slots").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    unsettled = stored(placed.join(several.where("low < high").select("band", "slots"), ["band", "slots"]))
+    placed = met.join(classes, met["id"] == classes["node"], "left")
+    placed = placed.select("band", "id", F.coalesce("component", "id").alias("class"))
+    several = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    unsettled = placed.join(several.where("low < high").select("band"), "band")
+    unsettled = stored(unsettled.join(values, "id"))
     x, y = unsettled.alias("x"), unsettled.alias("y")
-    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.slots") == F.col("y.slots")))
-    across = across.where("x.fingerprint < y.fingerprint AND x.class != y.class")
-    across = across.select(F.col("x.fingerprint").alias("a"), F.col("y.fingerprint").alias("b"))
-    more = stored(across.where(likeness("a", "b") >= least).distinct())
+    across = x.join(y, F.col("x.band") == F.col("y.band")).where("x.id < y.id AND x.class != y.class")
+    across = across.where(likeness("x.fingerprint", "y.fingerprint") >= least)
+    more = stored(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
-    placed = values.join(classes, values["fingerprint"] == classes["node"], "left")
-    return placed.select("fingerprint", F.coalesce("component", "fingerprint").alias("class_id"))
+    placed = values.join(classes, values["id"] == classes["node"], "left").select(
+        "fingerprint", F.coalesce("component", "id").alias("component"))
+    names = placed.groupBy("component").agg(F.min("fingerprint").alias("class_id"))
+    return placed.join(names, "component").select("fingerprint", "class_id")
