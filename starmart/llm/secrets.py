@@ -1,20 +1,23 @@
 """Secrets in texts, also inside nested encodings.
 
-Every text starts a worklist of layers. A layer is scanned for secrets, then
-unwrapped: percent and Unicode escapes give a decoded copy of the layer, base64
-runs and compressed data inside them give layers of their own. New layers join
-the worklist until none appear; layers seen before are skipped, so encodings that
-reproduce themselves end. Every character of a layer remembers the span of the
-original text that it came from, so findings point into the original.
+Every text starts a worklist of layers. A text layer is scanned for secrets, then
+unwrapped: percent and Unicode escapes give a decoded copy of it, base64 runs give
+bytes. Bytes are opened in turn: their readable stretches are texts again, and
+compressed data in them gives more bytes. The work ends when no layer gives a new
+one; layers seen before are skipped, so data that reproduces itself ends too.
+Findings are traced back through all layers to a span of the original text.
 """
 
 from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +33,25 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex")
 
-ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
+#: Escapes, also of the sign that starts them, so that ``%252541`` is one step and not three.
+ESCAPES = re.compile(
+    r"(?:%(?:25)*[0-9A-Fa-f]{2})+|\\u(?:005[Cc]u)*([0-9A-Fa-f]{4})|\\x(?:5[Cc]x)*([0-9A-Fa-f]{2})"
+)
 #: A base64 run, with the lines after it that hold nothing else.
 BASE64 = re.compile(
     r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]++(?=={0,2}["'),;<\]]*(?:\r?\n|\Z)))*+={0,2}"""
 )
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-SHORTEST = 16
-#: Compressed data larger than this when unpacked is not opened, so that a small text cannot fill the memory.
-LARGEST_LAYER = 1 << 26
+#: Secrets and their encodings are all written in ASCII; the shortest has 16 characters.
+READABLE = re.compile(rb"[\x00-\x7f]{16,}")
+#: How gzip, bzip2 and zlib data starts.
+PACKED = re.compile(rb"\x1f\x8b\x08|BZh[1-9]1AY&SY|x[\x01\x5e\x9c\xda]")
+#: Compressed bytes read at once, and unpacked bytes that make a layer; larger data gives several, which overlap.
+READ, LAYER, OVERLAP = 1 << 12, 1 << 26, 1 << 16
 
 Span = tuple[str, int, int]
+#: Turns a span of a layer into the span of the outer layer that it came from.
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def scan(text: str) -> list[Span]:
@@ -58,126 +69,137 @@ def _ordered(spans) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _unescape(text: str) -> tuple[str, list[tuple[int, int]]] | None:
-    """``text`` with its escapes decoded once, and where each character came from; None without escapes."""
-    parts, origin, at = [], [], 0
+def _unescape(text: str) -> Iterator[tuple[str, Place]]:
+    """``text`` with its escapes decoded once; nothing without escapes."""
+    parts, begins, spans, at, length = [], [], [], 0, 0
+
+    def add(plain: str, start: int, end: int):
+        nonlocal length
+        if plain:
+            parts.append(plain)
+            begins.append(length)
+            spans.append((start, end))
+            length += len(plain)
+
     for m in ESCAPES.finditer(text):
+        add(text[at : m.start()], at, m.start())
         if m[0][0] == "%":
-            plain = bytes.fromhex(m[0].replace("%", "")).decode("utf-8", "replace")
+            signs = re.sub("%(?:25)*(?=[0-9A-Fa-f]{2})", "", m[0])
+            add(bytes.fromhex(signs).decode("utf-8", "replace"), *m.span())
         else:
-            plain = chr(int(m[0][2:], 16))
-        parts += [text[at : m.start()], plain]
-        origin += [(i, i + 1) for i in range(at, m.start())]
-        if len(plain) * 3 == len(m[0]) and m[0][0] == "%":
-            origin += [(i, i + 3) for i in range(m.start(), m.end(), 3)]
-        else:
-            origin += [m.span()] * len(plain)
+            add(chr(int(m[1] or m[2], 16)), *m.span())
         at = m.end()
     if not at:
-        return None
-    origin += [(i, i + 1) for i in range(at, len(text))]
-    return "".join([*parts, text[at:]]), origin
-
-
-def _unpack(data: bytes) -> bytes | None:
-    """``data`` without its gzip, zlib or bzip2 compression; None if it has none or is damaged or too large."""
-    try:
-        if data[:3] == b"BZh":
-            reader = bz2.BZ2Decompressor()
-            plain = reader.decompress(data, LARGEST_LAYER)
-        elif data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
-            reader = zlib.decompressobj(47)
-            plain = reader.decompress(data, LARGEST_LAYER)
-        else:
-            return None
-    except (OSError, zlib.error):
-        return None
-    return plain if reader.eof else None
-
-
-def _decode(run: str) -> tuple[str, bool] | None:
-    """The text that a base64 run holds, and whether it was compressed; None if it holds no text."""
-    run = run.rstrip("=").translate({45: 43, 95: 47})
-    if len(run) % 4 == 1:
-        return None
-    # Most runs are no text, which their first bytes tell.
-    head = base64.b64decode(run[:64] + "=" * (-len(run[:64]) % 4))
-    if head[:3] != b"BZh" and head[:1] not in (b"\x1f", b"\x78") and "\ufffd" in head.decode("utf-8", "replace")[:-1]:
-        return None
-    packed = data = base64.b64decode(run + "=" * (-len(run) % 4))
-    while (plain := _unpack(data)) is not None:
-        data = plain
-    try:
-        return data.decode("utf-8"), data is not packed
-    except UnicodeDecodeError:
-        return None
-
-
-def _open_run(run: str) -> Iterator[tuple[int, str, bool]]:
-    """Texts that a run holds from its start or from after a ``/``, ``-`` or ``_``: start, text, whether compressed."""
-    steps = set()
-    for start in (0, *(m.end() for m in re.finditer("[/_-]", run))):
-        # Four characters make three bytes: from a start in step with an earlier one comes the end of the same text.
-        if start % 4 not in steps and (not start or len(run) - start >= SHORTEST):
-            opened = _decode(run[start:])
-            if opened and opened[0]:
-                steps.add(start % 4)
-                yield start, *opened
-
-
-def _wrapped(lines: list[tuple[int, int]]) -> int:
-    """How many of the first ``lines`` can be one run: all as wide as each other, but for the first and last."""
-    width = max(b - a for a, b in lines[:2])
-    n = 1
-    while n < len(lines) and lines[n][1] - lines[n][0] <= width and (n == 1 or lines[n - 1][1] - lines[n - 1][0] == width):
-        n += 1
-    return n
-
-
-def _open_base64(layer: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Texts in the base64 runs of ``layer``, and the lines of the run that each character came from."""
-    for m in BASE64.finditer(layer):
-        lines = [x.span() for x in LINE.finditer(layer, *m.span())]
-        while lines:
-            most = _wrapped(lines)
-            # The last line may be a word of its own, and so may all of them.
-            for n in sorted({most, max(1, most - 1), 1}, reverse=True):
-                opened = list(_open_run("".join(layer[a:b] for a, b in lines[:n])))
-                if opened:
-                    break
-            for start, text, compressed in opened:
-                if compressed or n == 1:
-                    yield text, [(lines[0][0] + start if start < lines[0][1] - lines[0][0] else lines[0][0], lines[n - 1][1])] * len(text)
-                    continue
-                data, places, read = text.encode(), [], -start
-                for a, b in lines[:n]:
-                    read += b - a
-                    known = len(data[: max(0, read) * 3 // 4].decode("utf-8", "ignore"))
-                    places += [(a, b)] * (known - len(places))
-                yield text, places + [lines[n - 1]] * (len(text) - len(places))
-            lines = lines[n:]
+        return
+    add(text[at:], at, len(text))
+
+    def origin(k: int) -> tuple[int, int]:
+        i = bisect_right(begins, k) - 1
+        start, end = spans[i]
+        # Texts without escapes, and escapes of equal length, go character by character.
+        step, rest = divmod(end - start, len(parts[i]))
+        start, end = (start, end) if rest else (start + (k - begins[i]) * step, start + (k - begins[i] + 1) * step)
+        return start, end
+
+    yield "".join(parts), lambda a, b: (origin(a)[0], origin(b - 1)[1])
+
+
+def _open_base64(text: str) -> Iterator[tuple[bytes, Place]]:
+    """Bytes of every base64 run, read from each of its first four characters.
+
+    Four characters make three bytes, so one of these readings is in step with
+    encoded data that starts anywhere in the run, such as after a path or another word.
+    """
+    for m in BASE64.finditer(text):
+        lines = [x.span() for x in LINE.finditer(text, *m.span())]
+        run = "".join(text[a:b] for a, b in lines).rstrip("=")
+        plain = run.translate({45: 43, 95: 47})
+        begins = [0, *accumulate(b - a for a, b in lines[:-1])]
+        words: list[int] = []
+
+        def place(a: int, b: int, shift: int) -> tuple[int, int]:
+            """From the start of the word that byte ``a`` is in, to the end of the line of byte ``b - 1``."""
+            if not words:
+                words.extend([0, *(x.end() for x in re.finditer("[/_-]", run))])
+            first, last = shift + a * 4 // 3, shift + (b - 1) * 4 // 3 + 1
+            i, j = bisect_right(begins, first) - 1, bisect_right(begins, last) - 1
+            k = bisect_right(words, first) - 1
+            while words[k] > begins[i] and words[k] % 4 != shift:
+                k -= 1
+            return lines[i][0] + max(0, words[k] - begins[i]), lines[j][1]
+
+        for shift in range(4):
+            size = len(plain) - shift
+            part = plain[shift : len(plain) - (size % 4 == 1)]
+            yield base64.b64decode(part + "=" * (-len(part) % 4)), lambda a, b, shift=shift, place=place: place(a, b, shift)
+
+
+def _unpack(data: bytes, start: int) -> Iterator[tuple[bytes, int]]:
+    """What the compressed data at ``start`` holds, in overlapping layers, and where each was read to.
+
+    Damaged data gives what can be read of it. The last layer may be empty.
+    """
+    reader = bz2.BZ2Decompressor() if data[start : start + 1] == b"B" else zlib.decompressobj(47)
+    held, at = bytearray(), start
+    while at < len(data) and not reader.eof:
+        try:
+            held += reader.decompress(data[at : at + READ])
+        except (OSError, zlib.error):
+            break
+        at = min(at + READ, len(data)) - len(reader.unused_data)
+        if len(held) >= LAYER:
+            yield bytes(held), at
+            del held[:-OVERLAP]
+    yield bytes(held), at
+
+
+def _open_bytes(data: bytes) -> Iterator[tuple[str | bytes, Place]]:
+    """Readable stretches of ``data``, and what is compressed in it."""
+    for m in READABLE.finditer(data):
+        yield m[0].decode("ascii"), lambda a, b, start=m.start(): (start + a, start + b)
+    at = 0
+    while m := PACKED.search(data, at):
+        for plain, at in _unpack(data, m.start()):
+            if plain:
+                yield plain, lambda a, b, span=(m.start(), at): span
+        at = max(at, m.start() + 1)
+
+
+def _open(layer: str | bytes) -> Iterator[tuple[str | bytes, Place]]:
+    if isinstance(layer, bytes):
+        yield from _open_bytes(layer)
+        return
+    if "%" in layer or "\\" in layer:
+        yield from _unescape(layer)
+    yield from _open_base64(layer)
 
 
 def scan_layers(text: str) -> list[Span]:
     """Secrets in ``text`` and in everything encoded in it, as spans of ``text`` itself."""
-    found = set(scan(text))
-    work = [(text, None)]
-    seen = {text}
+    found, seen = set(), set()
+    # Each layer is opened fully before the next one is made, so only one chain of layers is held at a time.
+    work = [iter([(text, lambda a, b: (a, b))])]
+    places: list[Place] = []
     while work:
-        layer, origin = work.pop()
-        opened = []
-        if "%" in layer or "\\" in layer:
-            decoded = _unescape(layer)
-            opened += [decoded] if decoded else []
-        opened += _open_base64(layer)
-        for inner, places in opened:
-            if inner in seen:
+        del places[len(work) - 1 :]
+        layer, place = next(work[-1], (None, None))
+        if layer is None:
+            work.pop()
+            continue
+        data = layer if isinstance(layer, bytes) else layer.encode("utf-8", "surrogatepass")
+        key = (type(layer), hashlib.blake2b(data, digest_size=16).digest())
+        if key in seen:
+            continue
+        seen.add(key)
+        places.append(place)
+        for kind, a, b in scan(layer) if isinstance(layer, str) else ():
+            # Binary data that repeats itself every three bytes or less can read as a long row of digits.
+            if kind == "hex" and len(places) > 1 and len(set(layer[a:b])) < 4:
                 continue
-            seen.add(inner)
-            if origin is not None:
-                places = [(origin[a][0], origin[b - 1][1]) for a, b in places]
-            found |= {(kind, places[a][0], places[b - 1][1]) for kind, a, b in scan(inner)}
-            work.append((inner, places))
+            for outer in reversed(places):
+                a, b = outer(a, b)
+            found.add((kind, a, b))
+        work.append(_open(layer))
     return _ordered(found)
 
 
