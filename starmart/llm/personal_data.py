@@ -137,7 +137,7 @@ def _with_entities(texts: DataFrame) -> DataFrame:
 
 
 def _revealing(
-    found: DataFrame, counts: DataFrame, total: int, generalise: float, remove: float, prior: float
+    found: DataFrame, counts: DataFrame, total: int, generalise: float, remove: float, least: float, prior: float
 ) -> DataFrame:
     """Terms that disclose an entity, with what to do about them: ``term, kind``."""
     entities = found.select("_key", F.explode("entities").alias("entity"))
@@ -150,13 +150,19 @@ def _revealing(
 
     share = F.least(F.col("entity_n") / total, F.lit(1 - 1 / (2 * total)))
 
+    def likely(both):
+        return (both + prior * share) / (F.col("term_n") + prior)
+
     def disclosure(both):
-        return 1 - F.log((both + prior * share) / (F.col("term_n") + prior)) / F.log(share)
+        return 1 - F.log(likely(both)) / F.log(share)
+
+    def reveals(both):
+        return (disclosure(both) >= generalise) & (likely(both) >= least)
 
-    # Pairs that stay below the threshold even if they always occur together are not counted.
-    pairs = entities.join(terms, "_key").where(disclosure(F.least("entity_n", "term_n")) >= generalise)
+    # Pairs that stay below the thresholds even if they always occur together are not counted.
+    pairs = entities.join(terms, "_key").where(reveals(F.least("entity_n", "term_n")))
     together = pairs.groupBy("entity", "term", "entity_n", "term_n").agg(F.count(F.lit(1)).alias("both"))
-    most = together.groupBy("term").agg(F.max(disclosure(F.col("both"))).alias("most")).where(F.col("most") >= generalise)
+    most = together.where(reveals(F.col("both"))).groupBy("term").agg(F.max(disclosure(F.col("both"))).alias("most"))
     return most.select("term", F.when(F.col("most") >= remove, HINTS[1]).otherwise(HINTS[0]).alias("kind"))
 
 
@@ -202,7 +208,7 @@ def _places(texts: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def find_personal_data(
-    docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, prior: float = 1.0
+    docs: DataFrame, generalise: float = 0.8, remove: float = 0.95, least: float = 0.25, prior: float = 1.0
 ) -> DataFrame:
     """Add ``personal`` and ``revealing`` to ``docs``: spans in the whole ``text``, ordered by start.
 
@@ -211,7 +217,9 @@ def find_personal_data(
     entity reaches ``generalise`` or ``remove``, counted over the distinct texts of
     all ``docs``. P(entity | term) is smoothed as if ``prior`` more texts held the
     term, with the entity as frequent in them as anywhere, so it also tells
-    something of entities and terms seen once. A null or empty text has no spans.
+    something of entities and terms seen once. Disclosure compares it with the
+    entity's share of all texts, which falls as the corpus grows; a term for which it
+    is below ``least`` therefore stays. A null or empty text has no spans.
     Columns of those two names are replaced.
     """
     key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
@@ -219,7 +227,7 @@ def find_personal_data(
     copies = stored(texts.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     total = max(texts.count() - (copies.agg(F.sum(F.col("n") - 1)).first()[0] or 0), 2)
     found = stored(_with_entities(texts))
-    revealing = stored(_revealing(found, _term_counts(texts, copies), total, generalise, remove, prior))
+    revealing = stored(_revealing(found, _term_counts(texts, copies), total, generalise, remove, least, prior))
     spans = found.select("_key", "personal").join(stored(_places(texts, revealing)), "_key", "full")
 
     none = F.lit(None).cast(f"array<{SPAN}>")
