@@ -3,8 +3,9 @@
 Texts become TF-IDF vectors of hashed letter n-grams with unit length. Each
 language is described by a few cluster centroids, since one average would blur
 its kinds of text. A text gets the language of the centroid with the highest
-cosine, and is rejected when it is farther from that centroid than texts of the
-language ever are.
+cosine, and is rejected when it is farther from that centroid than nearly all
+texts of the language with about as many different n-grams are: the cosine of a
+few words is low even in a known language, that of a long text only in another one.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from starmart.sources.tables import read_table
 FEATURES = 4096
 #: Rows a counting or scoring step turns into dense vectors at once.
 ROWS = 256
+#: Texts are of one size if their numbers of different n-grams have equally many binary digits.
+SIZES = FEATURES.bit_length() + 1
 
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the lowest cosine each accepts, and feature weights."""
+    """Centroids with their languages, the usual lowest cosine of a text of each size, and feature weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -43,6 +46,28 @@ def _vectors(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
+def _sizes(vectors: np.ndarray) -> np.ndarray:
+    return np.frexp(np.count_nonzero(vectors, axis=1))[1]
+
+
+def _lowest(texts: list[str], centres: np.ndarray, weights: np.ndarray, rare: float) -> np.ndarray:
+    """Cosine to the nearest centre that all but the share ``rare`` of the texts reach, for every size.
+
+    The texts are also cut short at many lengths, so that all sizes are seen.
+    """
+    sizes, cosines = [], []
+    for length in (*(1 << k for k in range(2, 12)), None):
+        for i in range(0, len(texts), ROWS):
+            vectors = _vectors(pa.array([t[:length] for t in texts[i : i + ROWS]], pa.string()), weights)
+            sizes.append(_sizes(vectors))
+            cosines.append((vectors @ centres.T).max(axis=1))
+    size, cosine = np.concatenate(sizes), np.concatenate(cosines)
+    seen = np.array([k for k in range(1, SIZES) if (size == k).any()])
+    if not len(seen):
+        return np.ones(SIZES)
+    return np.interp(np.arange(SIZES), seen, [np.quantile(cosine[size == k], rare) for k in seen])
+
+
 def _weights(texts: DataFrame) -> np.ndarray:
     """Inverse document frequency of every feature, over all given texts."""
 
@@ -57,12 +82,13 @@ def _weights(texts: DataFrame) -> np.ndarray:
     return np.log((found[-1] + 1) / (found[:-1] + 1) + 1).astype(np.float32)
 
 
-def fit_languages(labelled: DataFrame, clusters: int = 4, sample: int = 1000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, clusters: int = 4, sample: int = 1000, rare: float = 0.01) -> LanguageModel:
     """Learn centroids from the columns ``text`` and ``lang``.
 
     Feature weights come from all rows. Centroids are fitted, one task per
     language, on at most ``sample`` distinct texts of each language, taken evenly
-    by a hash of the text. Rows with a null language or no text are left out.
+    by a hash of the text. The share ``rare`` of these texts may lie below the
+    model's lowest cosines. Rows with a null language or no text are left out.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     weights = _weights(labelled)
@@ -85,31 +111,29 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample: int = 1000) ->
             sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centres))])
             norms = np.linalg.norm(sums, axis=1, keepdims=True)
             centres = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centres).astype(np.float32)
-        cosines = vectors @ centres.T
-        nearest = np.argmax(cosines, axis=1) if len(vectors) else np.zeros(0, int)
-        least = [float(cosines[nearest == k, k].min(initial=1)) for k in range(len(centres))]
+        least = _lowest(list(rows["text"]), centres, weights, rare).tolist() if len(centres) else []
         return pd.DataFrame(
-            {"lang": rows["lang"].iloc[0], "centre": [c.tobytes() for c in centres], "least": least}
+            {"lang": rows["lang"].iloc[0], "centre": [c.tobytes() for c in centres], "least": [least] * len(centres)}
         )
 
     found = drawn.select("lang", "text", "draw").groupBy("lang").applyInPandas(
-        cluster, "lang string, centre binary, least double"
+        cluster, "lang string, centre binary, least array<double>"
     )
     rows = sorted(found.collect())
     centres = [np.frombuffer(r.centre, np.float32) for r in rows]
     return LanguageModel(
         [r.lang for r in rows],
         np.stack(centres) if centres else np.zeros((0, FEATURES), np.float32),
-        np.array([r.least for r in rows]),
+        np.array([r.least for r in rows]).reshape(-1, SIZES),
         weights,
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.25) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.65) -> DataFrame:
     """Add ``lang_pred``, ``score`` (cosine, 0 to 1) and ``accepted`` to ``docs``, which has a ``text``.
 
-    A text is rejected when its cosine is below ``slack`` times the lowest one
-    seen for its centroid. A null text and one without letters get ``und``,
+    A text is rejected when its cosine is below ``slack`` times the model's lowest
+    one for its centroid and size. A null text and one without letters get ``und``,
     score 0, and are rejected. Columns of those three names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
@@ -126,10 +150,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.2
                 best = np.argmax(cosines, axis=1)
                 score = np.where(written, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0)
                 names = np.array([*known.languages, "und"], object)
-                least = np.append(known.least, 1.0)
+                least = np.concatenate([known.least, np.ones((1, SIZES))])
                 best = np.where(written, best, len(known.languages))
                 found.append(pd.DataFrame(
-                    {"lang": names[best], "score": score, "accepted": written & (score >= slack * least[best])}
+                    {"lang": names[best], "score": score, "accepted": written & (score >= slack * least[best, _sizes(vectors)])}
                 ))
             yield pd.concat(found, ignore_index=True)
 
