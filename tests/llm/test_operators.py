@@ -4,6 +4,7 @@ import base64
 import gzip
 import random
 import re
+import time
 from urllib.parse import quote
 
 import numpy as np
@@ -97,6 +98,18 @@ def test_a_language_of_copies_is_learned(spark):
     assert model.languages == ["x"] * 4
 
 
+def test_an_unknown_language_is_rejected(spark):
+    rng = random.Random(29)
+    # Three made-up languages with one alphabet, each with words of its own; texts of 5 to 200 words.
+    known = {lang: words(rng, 300) for lang in "xyz"}
+    langs = [rng.choice("xyz") for _ in range(900)]
+    docs = table(spark, [" ".join(rng.choices(known[k], k=rng.randint(5, 200))) for k in langs], lang=langs)
+    model = language_id.fit_languages(docs.where("lang != 'z' AND doc_id < 600"))
+    found = language_id.identify_languages(docs.where("doc_id >= 600"), model).collect()
+    assert np.mean([r.accepted and r.lang_pred == r.lang for r in found if r.lang != "z"]) >= 0.98
+    assert np.mean([r.accepted for r in found if r.lang == "z"]) <= 0.1
+
+
 def test_secrets_in_nested_layers(spark):
     # Invented credentials.
     secret = "password=Abcdefgh12345"
@@ -131,6 +144,43 @@ def test_secrets_in_wrapped_joined_and_unprintable_layers():
     assert found(lines) == [("assign", "\n".join(lines.split("\n")[:2]))]
 
 
+def test_long_attachments_are_scanned_in_seconds():
+    data = random.Random(31).randbytes(10_000_000)
+    # An invented credential after the attachment's random bytes.
+    data += b" password=Abcdefgh12345"
+    for run in (base64.b64encode(data).decode(), base64.encodebytes(data).decode()):
+        start = time.process_time()
+        assert [kind for kind, _, _ in secrets.scan_layers("see " + run)] == ["assign"]
+        assert time.process_time() - start < 30
+
+
+def test_large_layers_are_scanned_in_parts(monkeypatch):
+    monkeypatch.setattr(secrets, "LAYER", 1 << 16)
+    monkeypatch.setattr(secrets, "OVERLAP", 1 << 8)
+    rng = random.Random(37)
+    # Invented credentials, one of them across the border of two parts.
+    for before in (0, (1 << 16) - 10, 1_000_000):
+        plain = "".join(rng.choices("ghijklmnop ", k=before)) + " password=Abcdefgh12345 "
+        run = base64.b64encode(gzip.compress(plain.encode() + b"no secret " * 9000)).decode()
+        found = secrets.scan_layers(f"see {run}")
+        assert found and {(kind, start) for kind, start, _ in found} == {("assign", 4)}
+
+
+def test_layers_that_reproduce_themselves_end(monkeypatch):
+    monkeypatch.setattr(secrets, "_unpack", lambda data, start: iter([(data, len(data))]))
+    assert secrets.scan_layers(base64.b64encode(gzip.compress(b"any text")).decode()) == []
+    assert secrets.scan_layers("%" + "25" * 50_000 + "zz") != []  # the digits themselves are hexadecimal
+
+
+def test_rarely_pointing_words_stay_at_any_size(spark):
+    # An invented address, in one of the 99 texts that hold "word" and in the only one that holds "name".
+    found = spark.createDataFrame([(b"k", ["a@mail.example"], ["name", "word"])], "_key binary, entities array<string>, terms array<string>")
+    counts = spark.createDataFrame([("word", 99.0), ("name", 1.0)], "term string, term_n double")
+    for total in (10**3, 10**6, 10**10):
+        terms = personal_data._revealing(found, counts, total, 0.8, 0.95, 0.25, 1.0).collect()
+        assert [r.term for r in terms] == ["name"]
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Invented addresses and numbers; 4111 1111 1111 1111 is a public test card.
     texts = [f"ask Zorblatt at z.orb@mail.example, room {i}" for i in range(6)]
@@ -222,6 +272,29 @@ def test_leaks_are_found_with_changed_words(spark):
     assert {(r.doc_id, leak.item_id) for r in found for leak in r.leaks} == {(k, k % 12) for k in range(36)}
 
 
+def test_leaks_match_a_search_of_every_pair(spark):
+    rng = random.Random(41)
+    vocabulary = words(rng, 4000)
+    items = [" ".join(rng.choices(vocabulary, k=rng.randint(15, 60))) + ". " + " ".join(rng.choices(vocabulary, k=4)) for _ in range(60)]
+    short = [" ".join(rng.choices(vocabulary, k=k)) for k in (3, 4, 5, 6, 7)]
+    texts, kept = [], []
+    for k in range(600):
+        body = rng.choices(vocabulary, k=rng.randint(0, 400))
+        item = (items + short)[k % 65].split()
+        share = 1.0 if k % 65 >= 60 or k < 130 else rng.uniform(0.57, 0.7)
+        for i in rng.sample(range(len(item) - 4), int(len(item) * (1 - share))) if share < 1 else ():
+            item[i] = rng.choice(vocabulary)
+        at = rng.randint(0, len(body))
+        texts.append(" ".join(body[:at] + item + body[at:]))
+        kept.append(share)
+    benchmark = spark.createDataFrame(list(enumerate(items + short)), "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, texts), benchmark).collect()
+    found = {(r.doc_id, leak.item_id) for r in found for leak in r.leaks}
+    assert found <= {(k, k % 65) for k in range(600)}
+    assert all((k, k % 65) in found for k in range(600) if kept[k] == 1)
+    assert np.mean([(k, k % 65) in found for k in range(600) if kept[k] < 1]) >= 0.9
+
+
 def test_chat_examples_read_back(spark):
     # Made-up chat turns, some of them imitating control strings.
     turns = [
