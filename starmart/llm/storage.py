@@ -8,12 +8,23 @@ from pyspark.sql import DataFrame
 
 from starmart.session import work_root
 
+#: Spark setting that removes a query's shuffle files when the query ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
-    Later steps then start from whole files, which outlive any executor.
+    Later steps then start from whole files, which outlive any executor. The
+    shuffles that led to them are not needed again, so their files are removed at
+    once; otherwise they would fill the executors' disks until the driver's next
+    garbage collection.
     """
     path = f"{work_root(df.sparkSession)}/intermediate/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = df.sparkSession.conf.get(CLEAN_UP, "false")
+    df.sparkSession.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        df.sparkSession.conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
