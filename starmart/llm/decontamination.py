@@ -53,39 +53,68 @@ def _word_weights(texts: DataFrame) -> np.ndarray:
     return np.log1p(found.sum() / (found + 1.0))
 
 
+def _projected(
+    batches: Iterator[pa.RecordBatch], weights: np.ndarray, directions: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All passages, a block at a time: features, weighted sum of their ``directions`` and squared length."""
+    # The last passage of a slice is filled up with a feature that weighs nothing.
+    squares = np.append(weights**2, 0.0)
+    weighted = np.zeros((FEATURES + 1, directions.shape[1]), np.float32)
+    weighted[:FEATURES] = directions * weights[:, None]
+    for batch in slices(batches):
+        columns = _columns(word_hashes(batch.column("text"))[0])
+        columns = np.append(columns, np.full(-len(columns) % PASSAGE, FEATURES)).reshape(-1, PASSAGE)
+        for i in range(0, len(columns), 1024):
+            part = columns[i : i + 1024]
+            places = np.ascontiguousarray(part.T.astype(np.int16))
+            repeats = np.ones(places.shape, np.uint8)
+            sums = weighted[part[:, 0]]
+            for k in range(1, PASSAGE):
+                same = places[k:] == places[:-k]
+                repeats[k:] += same
+                repeats[:-k] += same
+                sums += weighted[part[:, k]]
+            yield part, sums, (repeats.T * squares[part]).sum(axis=1)
+
+
 def _spread(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """The passages' matrix, transposed, times itself, times ``directions``."""
+    shape = (directions.shape[1], FEATURES + 1)
 
     def multiply(batches):
-        total = np.zeros(directions.shape)
-        for batch in slices(batches):
-            columns = _columns(word_hashes(batch.column("text"))[0])
-            columns = columns[: len(columns) // PASSAGE * PASSAGE].reshape(-1, PASSAGE)
-            for i in range(0, len(columns), 512):
-                part = columns[i : i + 512]
-                cells = (np.arange(len(part))[:, None] * FEATURES + part).ravel()
-                table = np.bincount(cells, minlength=len(part) * FEATURES).reshape(-1, FEATURES) * weights
-                table = (table / np.linalg.norm(table, axis=1, keepdims=True)).astype(np.float32)
-                total += table.T @ (table @ directions.astype(np.float32))
+        total = np.zeros(shape)
+        for part, sums, squares in _projected(batches, weights, directions):
+            for row, product in zip(total, (sums / squares[:, None]).T, strict=True):
+                row += np.bincount(part.ravel(), np.repeat(product, PASSAGE), minlength=FEATURES + 1)
+        return total
+
+    return sum_over_tasks(texts, multiply, np.zeros(shape)).T[:FEATURES] * weights[:, None]
+
+
+def _spread_within(texts: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The passages' matrix times ``basis``, transposed, times itself."""
+    shape = (basis.shape[1], basis.shape[1])
+
+    def multiply(batches):
+        total = np.zeros(shape)
+        for _, sums, squares in _projected(batches, weights, basis):
+            inside = sums / np.sqrt(squares)[:, None]
+            total += inside.T @ inside
         return total
 
-    return sum_over_tasks(texts, multiply, np.zeros(directions.shape))
+    return sum_over_tasks(texts, multiply, np.zeros(shape))
 
 
-def latent_words(docs: DataFrame, sample: int = 4000) -> np.ndarray:
+def latent_words(docs: DataFrame) -> np.ndarray:
     """Latent vector of every feature, weighted: a row each.
 
-    Word weights come from all ``docs``; the space is fitted by a randomised SVD
-    on the passages of about ``sample`` documents, taken evenly by a hash of the text.
+    Word weights and the space, a randomised SVD of all passages, come from all ``docs``.
     """
     texts = docs.select("text").where("text IS NOT NULL")
     weights = _word_weights(texts)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    drawn = texts.where(draw < int(min(1.0, sample / max(texts.count(), 1)) * (1 << 30)))
     start = np.random.default_rng(0).standard_normal((FEATURES, RANK))
-    basis, _ = np.linalg.qr(_spread(drawn, weights, start))
-    spread = _spread(drawn, weights, basis)
-    sizes, turn = np.linalg.eigh(basis.T @ spread)
+    basis, _ = np.linalg.qr(_spread(texts, weights, start))
+    sizes, turn = np.linalg.eigh(_spread_within(texts, weights, basis))
     scale = np.sqrt(np.maximum(sizes, 1e-6 * max(sizes.max(), 1e-9)))
     return ((basis @ turn / scale) * weights[:, None]).astype(np.float32)
 
@@ -201,7 +230,9 @@ def _leaks(
         at = starts + place
         inside = at < bounds[owner + 1]
         sums += padded[np.where(inside, columns[np.minimum(at, len(columns) - 1)], FEATURES)]
-    sums = np.concatenate([np.zeros((1, RANK)), np.cumsum(sums, axis=0, dtype=np.float64)])
+    # Rows are added up along contiguous memory, which is several times faster.
+    along = np.cumsum(np.ascontiguousarray(sums.T), axis=1, dtype=np.float64)
+    sums = np.concatenate([np.zeros((1, RANK)), np.ascontiguousarray(along.T)])
     last = (first + steps)[owner]
     every = np.arange(len(owner))
     inside = every - first[owner]

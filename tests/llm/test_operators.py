@@ -255,6 +255,14 @@ def test_mix_keeps_every_record_and_meets_its_target(spark):
     assert -(p * np.log2(p)).sum() == pytest.approx(0.9, abs=1e-3)
 
 
+def test_passages_of_every_document_shape_the_latent_space(spark):
+    # Made-up texts of 40 words each, none of which any other text has.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(90)]
+    vectors = decontamination.latent_words(table(spark, texts * 60))
+    words = arrays.word_hashes(pa.array(texts))[0]
+    assert np.abs(vectors[decontamination._columns(words)]).max(axis=1).min() > 1e-3
+
+
 def test_leaks_are_found_with_changed_words(spark):
     rng = random.Random(7)
     items = [" ".join(words(rng, 40)) + "." for _ in range(12)]
