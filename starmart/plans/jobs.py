@@ -177,7 +177,9 @@ def warehouse_keep_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         return store.read("dimension_keys").where("current").drop("current")
 
     before = published_keys(raw).withColumnRenamed("id", "id_before")
-    after = published_keys(raw.unionByName(csv_ingest(spark, tables_dir).select(*RAW_COLUMNS)))
+    # Every table of the build reads the rows, so the delivered records are parsed once and written.
+    delivered = csv_ingest(spark, tables_dir).select(*RAW_COLUMNS)
+    after = published_keys(raw.unionByName(stage_version(store, "_delivered", delivered, uuid.uuid4().hex)))
     return after.join(before, ["table_name", "key_values"], "left").select(
         "table_name", "key_values", F.col("id_before").isNull().alias("is_new"), "id_before", F.col("id").alias("id_after"))
 

@@ -35,6 +35,20 @@ def test_published_keys_keep_their_ids(spark):
     assert sorted(map(repr, again)) == sorted(map(repr, rows))
 
 
+def test_delivered_records_are_parsed_once(spark, monkeypatch):
+    files = []
+
+    def build(session, raw, target, **options):
+        files.append(raw.inputFiles())
+        return build_star(session, raw, target, **options)
+
+    build_star = jobs.build_star
+    monkeypatch.setattr(jobs, "build_star", build)
+    jobs.warehouse_keep_keys(spark, sample("odd"))
+    assert len(files[0]) < len(files[1])
+    assert not any("sales_csv" in f for f in files[1])
+
+
 def built(raw):
     """The dimensions' rows as built without any earlier ids."""
     clean = jobs.cleanse(raw)
