@@ -9,7 +9,8 @@ DivideSkip scheme. Every shingle has an inverted list of the texts holding it:
   cannot reach T. Only short lists are merged, by Spark's external sorted merge.
 * The long lists are never built. A candidate is probed for the remaining
   shingles by binary search in its own sorted set, and kept if the overlap
-  reaches T.
+  reaches T. Whole sets are large, so a pair gets there only if its sketches, about
+  one bit per shingle, do not already show that too many shingles differ.
 
 Large groups of near copies cost no pairwise work: members are first compared
 with one pivot per list, linked texts are contracted to components, and only
@@ -59,6 +60,27 @@ def _buckets(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of about ``len(shingles)`` buckets, whether it holds an odd number of the shingles."""
+    size = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """At least how many shingles stand in only one of two sets, given their sketches.
+
+    A shingle in one set only changes one bucket's parity, so no more buckets than such shingles differ.
+    """
+    size = 8 * min(len(x), len(y))
+    short, long = (int.from_bytes(part, "little") for part in sorted((x, y), key=len))
+    width = 8 * max(len(x), len(y))
+    while width > size:
+        width //= 2
+        long = (long >> width) ^ (long & ((1 << width) - 1))
+    return (short ^ long).bit_count()
+
+
 def _list_lengths(texts: DataFrame, words: int) -> np.ndarray:
     """How many texts hold a shingle of each bucket, over all texts."""
 
@@ -73,7 +95,7 @@ def _list_lengths(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: set size, set digest, and the shingles of its short lists, rarest first.
+    """Per text: set size, digest and sketch, and the shingles of its short lists, rarest first.
 
     The first ``n_least`` of them suffice to meet any partner of at least the
     text's own size.
@@ -82,25 +104,28 @@ def _short_lists(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def split(batches):
         for batch in slices(batches):
-            sizes, digests, short, least = [], [], [], []
+            sizes, digests, sketches, short, least = [], [], [], [], []
             for found in shingle_sets(batch.column("text"), words):
                 n = len(found)
                 order = np.argsort(lengths.value[_buckets(found)], kind="stable")
                 sizes.append(n)
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=12).digest() if n else None)
+                sketches.append(sketch(found))
                 short.append(found[order[: n + (-percent * n // 100) + 1 if n else 0]].view(np.int64))
                 least.append(n + (-2 * percent * n // (100 + percent)) + 1 if n else 0)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-                    pa.array(digests, pa.binary()), pa.array(short, pa.list_(pa.int64())), pa.array(least, pa.int64()),
+                    pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
+                    pa.array(short, pa.list_(pa.int64())), pa.array(least, pa.int64()),
                 ],
-                ["doc_id", "text_key", "n_shingles", "node", "short", "n_least"],
+                ["doc_id", "text_key", "n_shingles", "digest", "sketch", "short", "n_least"],
             )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
-        split, f"doc_id {kind}, text_key binary, n_shingles long, node binary, short array<long>, n_least long"
+        split,
+        f"doc_id {kind}, text_key binary, n_shingles long, digest binary, sketch binary, short array<long>, n_least long",
     )
 
 
@@ -121,7 +146,24 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     ).dropDuplicates(["node"])
 
 
-def _probe(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs ``(a, b)`` whose sketches (``node, n, sketch``) rule out that they reach the threshold."""
+
+    def compare(batches):
+        for batch in batches:
+            sizes = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist()
+            sketched = zip(sizes, batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True)
+            keep = [(n - least_difference(x, y)) * (100 + percent) >= 2 * n * percent for n, x, y in sketched]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    left = sketches.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("left"))
+    right = sketches.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("right"))
+    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
+
+
+def _probe(
+    pairs: DataFrame, sketches: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int
+) -> DataFrame:
     """Keep the pairs ``(a, b)`` whose overlap, found by binary search, reaches the threshold."""
 
     def probe(batches):
@@ -136,7 +178,7 @@ def _probe(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, per
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = stored(pairs)
+    pairs = stored(_possible(pairs, sketches, percent))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = stored(_whole_sets(texts, nodes.join(wanted, "node", "left_semi"), words))
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
@@ -165,10 +207,11 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     text_key = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     texts = docs.select("doc_id", "text", text_key.alias("text_key"))
-    rows = _short_lists(texts, words, percent).withColumnRenamed("node", "digest")
+    rows = _short_lists(texts, words, percent)
     # Equal sets are one node, numbered by its first row: the lists then hold short numbers, not digests.
     rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()))
     full = rows.where("digest IS NOT NULL")
+    sketches = rows.select(F.col("row_no").alias("node"), F.col("n_shingles").alias("n"), "sketch")
     one_row = full.groupBy("digest").agg(F.min("row_no").alias("node"), F.min(F.struct("doc_id", "text_key")).alias("row"))
     numbers, one_row = one_row.select("digest", "node"), one_row.select("node", "row.*")
     members = full.groupBy("digest").agg(
@@ -190,7 +233,7 @@ def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     to_pivot = central.where("node != pivot.node").where(alike).select(
         F.col("node").alias("a"), F.col("pivot.node").alias("b")
     )
-    links = stored(_probe(to_pivot.distinct(), texts, one_row, words, percent))
+    links = stored(_probe(to_pivot.distinct(), sketches, texts, one_row, words, percent))
     classes = connected_components(links)
 
     placed = lists.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -211,7 +254,7 @@ def _classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
     )
-    more = stored(_probe(across, texts, one_row, words, percent))
+    more = stored(_probe(across, sketches, texts, one_row, words, percent))
     if not more.isEmpty():
         classes = connected_components(links.unionByName(more))
 

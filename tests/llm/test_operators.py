@@ -78,6 +78,32 @@ def test_similarity_classes_equal_brute_force(spark, size, percent):
     }
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for n, m, common in [(1, 1, 1), (1, 1, 0), (64, 65, 60), (900, 1100, 890), (2000, 2100, 0), (3, 5000, 3)]:
+        every = rng.integers(0, 1 << 63, n + m - common, dtype=np.uint64)
+        x, y = jaccard_join.sketch(every[:n]), jaccard_join.sketch(every[n - common :])
+        assert jaccard_join.least_difference(x, y) == jaccard_join.least_difference(y, x) <= n + m - 2 * common
+    assert jaccard_join.least_difference(x, x) == 0
+
+
+def test_texts_that_share_a_phrase_only_are_not_read_again(spark, monkeypatch):
+    rng = random.Random(31)
+    phrases = [" ".join(words(rng, 5)) for _ in range(10)]
+    texts = [" ".join(words(rng, 100)) + " " + phrases[i % 10] for i in range(60)]
+    texts += texts[:1] + [texts[1] + " more"]
+    read, whole_sets = [], jaccard_join._whole_sets
+
+    def watched(docs, nodes, size):
+        read.append(nodes.count())
+        return whole_sets(docs, nodes, size)
+
+    monkeypatch.setattr(jaccard_join, "_whole_sets", watched)
+    found = jaccard_join.jaccard_classes(table(spark, texts), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in range(60)}, 60: 0, 61: 1}
+    assert sum(read) == 2
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     rng = random.Random(3)
     # Two made-up languages with letters of their own.
