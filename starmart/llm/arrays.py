@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 1 << 20
+#: Bytes in a piece of an array that is added up over all tasks.
+PIECE_BYTES = 4096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
@@ -135,14 +137,35 @@ def _letters() -> np.ndarray:
 def sum_over_tasks(
     rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], like: np.ndarray
 ) -> np.ndarray:
-    """Add up one fixed-size array per task, as a tree, so that no place holds more than a few of them."""
+    """Add up one fixed-size array per task.
+
+    The arrays are cut into pieces that Spark shuffles by their place, so each task
+    adds up some places only, and the driver receives a single array. A task needs no
+    more than one Python worker.
+    """
     dtype, shape = like.dtype, like.shape
+    size = PIECE_BYTES // dtype.itemsize
 
-    def partial(batches):
-        total = np.ascontiguousarray(count(batches), dtype)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+    def pieces(totals):
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+            ["place", "total"],
+        )
 
-    parts = rows.mapInArrow(partial, "total binary").rdd.map(lambda r: np.frombuffer(r[0], dtype))
-    if not parts.getNumPartitions():
-        return like
-    return parts.treeReduce(np.add, depth=2 if parts.getNumPartitions() < 4096 else 3).reshape(shape)
+    def partial(batches):
+        total = np.ascontiguousarray(count(batches), dtype).ravel()
+        yield pieces({i: total[i : i + size] for i in range(0, len(total), size)})
+
+    def add(batches):
+        totals = {}
+        for batch in batches:
+            for place, part in zip(batch.column("place").to_pylist(), batch.column("total").to_pylist(), strict=True):
+                part = np.frombuffer(part, dtype)
+                totals[place] = totals[place] + part if place in totals else part
+        yield pieces(totals)
+
+    kind = "place long, total binary"
+    total = np.zeros(like.size, dtype)
+    for place, part in rows.mapInArrow(partial, kind).repartition("place").mapInArrow(add, kind).collect():
+        total[place : place + size] = np.frombuffer(part, dtype)
+    return total.reshape(shape)

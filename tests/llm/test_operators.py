@@ -51,6 +51,20 @@ def test_word_hashes_depend_on_words_alone():
     assert len(set(hashes.tolist())) == 4
 
 
+def test_arrays_are_added_up_with_one_python_worker_a_task(spark, monkeypatch):
+    rows = spark.range(0, 100, 1, 7)
+    # Rows handed on to an RDD function would need a second worker in each task.
+    monkeypatch.setattr(type(rows), "rdd", property(lambda _: pytest.fail("uses an RDD")))
+    for like in (np.zeros((3, 701), np.int64), np.zeros(5000, np.uint8), np.zeros((2, 2))):
+
+        def count(batches, like=like):
+            return sum((np.full_like(like, batch.num_rows) for batch in batches), like)
+
+        total = arrays.sum_over_tasks(rows, count, like)
+        assert total.shape == like.shape and total.dtype == like.dtype and (total == 100).all()
+        assert not arrays.sum_over_tasks(rows.where("id < 0"), count, like).any()
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similarity_classes_equal_brute_force(spark, size, percent):
     rng = random.Random(size)
