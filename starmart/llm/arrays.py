@@ -14,7 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 1 << 20
+#: Working arrays take about 40 times as much, and a Python worker keeps that memory for its later tasks.
+SLICE_BYTES = 1 << 18
 #: Bytes in a piece of an array that is added up over all tasks.
 PIECE_BYTES = 4096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -36,9 +37,9 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
 
 
 def slices(
-    batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 10_000
+    batches: Iterator[pa.RecordBatch], column: str = "text", rows: int = 10_000, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of at most ``rows`` texts of about ``SLICE_BYTES`` in all (one text at least)."""
+    """Cut batches into runs of at most ``rows`` texts of about ``size`` bytes in all (one text at least)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -47,7 +48,7 @@ def slices(
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop

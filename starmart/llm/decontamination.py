@@ -16,12 +16,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import mix, slices, sum_over_tasks, word_hashes
+from starmart.llm.arrays import mix, slices, small_batches, sum_over_tasks, word_hashes
 from starmart.sources.tables import read_table
 
 FEATURES = 4096
@@ -34,6 +33,7 @@ PASSAGE = 32
 ITEMS = 2000
 
 LEAK = "struct<item_id:long,overlap:double,answered:boolean>"
+LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64()), ("answered", pa.bool_())]))
 
 
 def _columns(hashes: np.ndarray) -> np.ndarray:
@@ -111,10 +111,11 @@ def latent_words(docs: DataFrame) -> np.ndarray:
     Word weights and the space, a randomised SVD of all passages, come from all ``docs``.
     """
     texts = docs.select("text").where("text IS NOT NULL")
-    weights = _word_weights(texts)
-    start = np.random.default_rng(0).standard_normal((FEATURES, RANK))
-    basis, _ = np.linalg.qr(_spread(texts, weights, start))
-    sizes, turn = np.linalg.eigh(_spread_within(texts, weights, basis))
+    with small_batches(docs.sparkSession):
+        weights = _word_weights(texts)
+        start = np.random.default_rng(0).standard_normal((FEATURES, RANK))
+        basis, _ = np.linalg.qr(_spread(texts, weights, start))
+        sizes, turn = np.linalg.eigh(_spread_within(texts, weights, basis))
     scale = np.sqrt(np.maximum(sizes, 1e-6 * max(sizes.max(), 1e-9)))
     return ((basis @ turn / scale) * weights[:, None]).astype(np.float32)
 
@@ -264,15 +265,16 @@ def _leaks(
 def _search(shared, *limits: float):
     """Column function that finds the leaks of texts, given broadcast word vectors and items."""
 
-    def find(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in series:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            batch = pa.RecordBatch.from_arrays([texts], ["text"])
             found = [row for part in slices([batch]) for row in _leaks(part.column("text"), *shared.value, *limits)]
-            yield pd.Series([
-                [{"item_id": i, "overlap": s, "answered": a} for i, (s, a) in sorted(row.items())] for row in found
-            ])
+            yield pa.array(
+                [[{"item_id": i, "overlap": s, "answered": a} for i, (s, a) in sorted(row.items())] for row in found],
+                LEAKS,
+            )
 
-    return F.pandas_udf(find, f"array<{LEAK}>")
+    return F.arrow_udf(find, f"array<{LEAK}>")
 
 
 def find_leaks(

@@ -25,8 +25,9 @@ from starmart.session import broadcast_if_small
 from starmart.sources.tables import read_table
 
 FEATURES = 4096
-#: Rows a counting or scoring step turns into dense vectors at once.
+#: Rows a counting or scoring step turns into dense vectors at once, and their bytes of text.
 ROWS = 256
+TEXT_BYTES = 1 << 20
 #: Texts are of one size if their numbers of different n-grams have equally many binary digits.
 SIZES = FEATURES.bit_length() + 1
 
@@ -73,7 +74,7 @@ def _weights(texts: DataFrame) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(FEATURES + 1, np.int64)
-        for batch in slices(batches, rows=ROWS):
+        for batch in slices(batches, rows=ROWS, size=TEXT_BYTES):
             total[:-1] += np.count_nonzero(letter_grams(batch.column("text"), FEATURES), axis=0)
             total[-1] += batch.num_rows
         return total
@@ -102,9 +103,8 @@ def fit_languages(labelled: DataFrame, clusters: int = 4, sample: int = 1000, ra
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["draw", "text"])
-        parts = [_vectors(pa.array(rows["text"][i : i + ROWS]), weights) for i in range(0, len(rows), ROWS)]
-        vectors = np.concatenate(parts)
-        vectors = vectors[vectors.any(axis=1)]
+        parts = (_vectors(pa.array(rows["text"][i : i + ROWS]), weights) for i in range(0, len(rows), ROWS))
+        vectors = np.concatenate([part[part.any(axis=1)] for part in parts])
         centres = vectors[np.linspace(0, len(vectors) - 1, min(clusters, len(vectors))).astype(int)]
         for _ in range(12 if len(vectors) else 0):
             nearest = np.argmax(vectors @ centres.T, axis=1)
@@ -138,12 +138,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.6
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def nearest(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])
+
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = LanguageModel(**shared.value)
-        for series in texts:
-            found = [pd.DataFrame({"lang": [], "score": [], "accepted": []}).astype({"lang": "object", "score": float, "accepted": bool})]
-            batch = pa.RecordBatch.from_arrays([pa.array(series, pa.string())], ["text"])
-            for part in slices([batch], rows=ROWS):
+        for texts in batches:
+            found = [pa.array([], kind)]
+            for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], rows=ROWS, size=TEXT_BYTES):
                 vectors = _vectors(part.column("text"), known.weights)
                 written = vectors.any(axis=1) & bool(known.languages)
                 cosines = vectors @ known.centroids.T if known.languages else np.zeros((len(vectors), 1))
@@ -152,12 +153,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, slack: float = 0.6
                 names = np.array([*known.languages, "und"], object)
                 least = np.concatenate([known.least, np.ones((1, SIZES))])
                 best = np.where(written, best, len(known.languages))
-                found.append(pd.DataFrame(
-                    {"lang": names[best], "score": score, "accepted": written & (score >= slack * least[best, _sizes(vectors)])}
-                ))
-            yield pd.concat(found, ignore_index=True)
+                accepted = written & (score >= slack * least[best, _sizes(vectors)])
+                columns = [pa.array(names[best], pa.string()), pa.array(score.astype(np.float64)), pa.array(accepted)]
+                found.append(pa.StructArray.from_arrays(columns, fields=list(kind)))
+            yield pa.concat_arrays(found)
 
-    place = F.pandas_udf(nearest, "lang string, score double, accepted boolean")
+    place = F.arrow_udf(nearest, "lang string, score double, accepted boolean")
     placed = docs.withColumn("_placed", place("text"))
     return placed.withColumns({
         "lang_pred": F.col("_placed.lang"), "score": F.col("_placed.score"), "accepted": F.col("_placed.accepted"),

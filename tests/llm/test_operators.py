@@ -5,6 +5,7 @@ import gzip
 import random
 import re
 import time
+import tracemalloc
 from urllib.parse import quote
 
 import numpy as np
@@ -51,6 +52,20 @@ def test_word_hashes_depend_on_words_alone():
     assert len(set(hashes.tolist())) == 4
 
 
+def test_shingles_of_many_texts_take_little_memory(monkeypatch):
+    monkeypatch.setattr(arrays, "_POWERS", {})
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(words(random.Random(1), 200))] * 3000)], ["text"])
+    tracemalloc.start()
+    try:
+        for part in arrays.slices([batch]):
+            for _ in jaccard_join.shingle_sets(part.column("text"), 5):
+                pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6, peak
+
+
 def test_arrays_are_added_up_with_one_python_worker_a_task(spark, monkeypatch):
     rows = spark.range(0, 100, 1, 7)
     # Rows handed on to an RDD function would need a second worker in each task.
