@@ -126,6 +126,20 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return sum(same[1:], same[0]) / F.lit(float(SLOTS))
 
 
+def _slots(fingerprint: str) -> Column:
+    """Slots of a fingerprint as an array of numbers."""
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(2 * SLOTS), F.lit(2)),
+        lambda i: F.conv(F.substring(fingerprint, i, F.lit(2)), 16, 10).cast("smallint"),
+    )
+
+
+def _alike(a: str, b: str, least: float) -> Column:
+    """Whether two arrays of slots have a ``likeness`` of ``least``; quicker on many pairs than text."""
+    same = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    return F.aggregate(same, F.lit(0), lambda n, one: n + one) / F.lit(float(SLOTS)) >= least
+
+
 def edit_classes(rows: DataFrame, least: float = 0.8) -> DataFrame:
     """Classes of alike ``fingerprint`` values: ``fingerprint, class_id``, one row per distinct value.
 
@@ -135,8 +149,8 @@ def edit_classes(rows: DataFrame, least: float = 0.8) -> DataFrame:
     ``class_id`` is the smallest fingerprint of the class.
     """
     values = rows.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
-    # Bands and pairs hold numbers; fingerprints are fetched only for pairs that met.
-    values = stored(values.withColumn("id", F.monotonically_increasing_id()))
+    # Bands and pairs hold numbers; slots are fetched only for pairs that met.
+    values = stored(values.withColumns({"id": F.monotonically_increasing_id(), "slots": _slots("fingerprint")}))
     bands = F.array(*(
         F.xxhash64(F.lit(i), F.substring("fingerprint", 2 * i + 1, 2 * BAND)) for i in range(0, SLOTS, BAND)
     ))
@@ -144,24 +158,30 @@ def edit_classes(rows: DataFrame, least: float = 0.8) -> DataFrame:
     first = met.groupBy("band").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
     met = stored(met.join(first.select("band", "pivot"), "band"))
 
-    prints = [values.select(F.col("id").alias(x), F.col("fingerprint").alias(f"_{x}")) for x in ("a", "b")]
-    pairs = met.where("id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-    pairs = pairs.join(prints[0], "a").join(prints[1], "b")
-    links = stored(pairs.where(likeness("_a", "_b") >= least).select("a", "b"))
+    prints = [values.select(F.col("id").alias(x), F.col("slots").alias(f"_{x}")) for x in ("a", "b")]
+    pivots = met.where("id != pivot").groupBy(F.col("id").alias("a")).agg(F.collect_set("pivot").alias("pivots"))
+    pairs = pivots.join(prints[0], "a").withColumn("b", F.explode("pivots")).join(prints[1], "b")
+    links = stored(pairs.where(_alike("_a", "_b", least)).select("a", "b"))
     classes = connected_components(links)
 
     placed = met.join(classes, met["id"] == classes["node"], "left")
     placed = placed.select("band", "id", F.coalesce("component", "id").alias("class"))
-    several = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    unsettled = placed.join(several.where("low < high").select("band"), "band")
-    unsettled = stored(unsettled.join(values, "id"))
-    x, y = unsettled.alias("x"), unsettled.alias("y")
-    across = x.join(y, F.col("x.band") == F.col("y.band")).where("x.id < y.id AND x.class != y.class")
-    across = across.where(likeness("x.fingerprint", "y.fingerprint") >= least)
-    more = stored(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    if not more.isEmpty():
-        classes = connected_components(links.unionByName(more))
+    sizes = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"))
+    several = sizes.groupBy("band").agg(F.max(F.struct("n", "class")).alias("most"), F.count(F.lit(1)).alias("n"))
+    unsettled = placed.join(several.where("n > 1").select("band", F.col("most.class").alias("main")), "band")
+    unsettled = stored(unsettled.join(values.select("id", "slots"), "id"))
+    # One of two values in different classes is outside the band's largest class.
+    x, y = unsettled.where("class != main").alias("x"), unsettled.alias("y")
+    across = x.join(y, F.col("x.band") == F.col("y.band")).where("x.class != y.class")
+    across = across.where("y.class = y.main OR x.id < y.id")
+    across = across.where(_alike("x.slots", "y.slots", least))
+    # Only classes are linked now: far fewer nodes than values.
+    more = stored(across.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct())
     placed = values.join(classes, values["id"] == classes["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component"))
-    names = placed.groupBy("component").agg(F.min("fingerprint").alias("class_id"))
-    return placed.join(names, "component").select("fingerprint", "class_id")
+        "fingerprint", F.coalesce("component", "id").alias("class"))
+    if not more.isEmpty():
+        merged = connected_components(more).withColumnRenamed("node", "class")
+        placed = placed.join(merged, "class", "left").select(
+            "fingerprint", F.coalesce("component", "class").alias("class"))
+    names = placed.groupBy("class").agg(F.min("fingerprint").alias("class_id"))
+    return placed.join(names, "class").select("fingerprint", "class_id")

@@ -406,6 +406,23 @@ def test_alike_fingerprints_meet_without_the_smallest_of_their_band(spark):
     assert classes == {first: first, one: one, two: one}
 
 
+def test_edit_classes_equal_comparing_all_pairs_of_a_band(spark):
+    rng = random.Random(31)
+    bases = [[rng.randrange(256) for _ in range(64)] for _ in range(3)]
+    made = {bytes(rng.randrange(256) if rng.random() < 0.16 else s for s in b).hex() for b in bases for _ in range(40)}
+    prints = sorted(made)
+    names = {f: f for f in prints}
+    for a in prints:
+        for b in prints:
+            meet = any(a[i:i + 8] == b[i:i + 8] for i in range(0, 128, 8))
+            if a < b and meet and sum(a[i:i + 2] == b[i:i + 2] for i in range(0, 128, 2)) >= 0.75 * 64:
+                low, high = sorted((names[a], names[b]))
+                names = {f: low if n == high else n for f, n in names.items()}
+    assert 3 < len(set(names.values())) < len(prints)
+    rows = spark.createDataFrame([(f,) for f in prints], "fingerprint string")
+    assert {r.fingerprint: r.class_id for r in fingerprints.edit_classes(rows, least=0.75).collect()} == names
+
+
 def test_toxicity_learns_stems_it_was_not_given(spark):
     rng = random.Random(11)
     labels = [int(i % 5 == 0) for i in range(600)]
